@@ -61,22 +61,28 @@ def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_
             .drop("block"))
 
 
-def pair_distances(co: DataFrame) -> DataFrame:
+def pair_distances(co: DataFrame, with_evidence: bool = True) -> DataFrame:
     """One row per (u, v) with distances, pair counts and the neighbor's evidence.
 
     * ``sq_distance``: sum of squared differences over all shared rating pairs;
     * ``sq_distance_history``: the same over u's history ratings only;
     * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies;
-    * ``evidence``: v's (movie_id, rating) per target pair, sorted.
+    * ``evidence``: v's (movie_id, rating) per target pair, sorted (``with_evidence``).
+
+    Without evidence the aggregate holds only sums, so it stays a code-generated hash
+    aggregate with a partial step; the evidence list needs an object aggregate.
     """
     w = F.col("weight")
     diff2 = (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
     t = F.col("is_target")
+    sums = [F.sum(w * diff2).alias("sq_distance"),
+            F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
+            F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
+            F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")]
+    if not with_evidence:
+        return co.groupBy("user_id", "neighbor_id").agg(*sums)
     agg = (co.groupBy("user_id", "neighbor_id")
-           .agg(F.sum(w * diff2).alias("sq_distance"),
-                F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
-                F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
-                F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history"),
+           .agg(*sums,
                 F.collect_list(F.when(t, F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
                                                   w.alias("weight")))).alias("_ev")))
     evidence = F.array_sort(F.flatten(F.transform(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
 from kinrate.functions.scoring import mean_or_nan
+from kinrate.operators import approx, factorization, graph, recommend
 from kinrate.operators import evaluate as ev
 from kinrate.operators import profiles as pf
 from kinrate.operators import stats
@@ -28,7 +29,7 @@ from kinrate.operators.similarity import (
 from kinrate.operators.similarity import (
     user_similarity as exhaustive_search,
 )
-from kinrate.plans import chain
+from kinrate.plans import chain, resumable
 from kinrate.plans import inputs as I
 from kinrate.session import new_run_dir
 from kinrate.sources import lines as L
@@ -545,3 +546,95 @@ def orphan_rating_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.request_diagnostics(I.requests(spark, data_dir), I.ratings(spark, data_dir))
+
+
+# ------------------------------------------------------------------ beyond the holdout
+
+def predict_unseen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for requested movies the user never rated (which the holdout drops)."""
+    return recommend.predict_unseen_requests(I.ratings(spark, data_dir), I.latest(spark, data_dir))
+
+
+def top_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested user, the ten unrated movies with the highest neighbor-weighted prediction."""
+    return recommend.top_movie_recommendations(I.ratings(spark, data_dir), I.latest(spark, data_dir))
+
+
+def similar_user_groups(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Connected clusters of strong exhaustive-neighbor links (similarity >= 0.5), undirected."""
+    edges = user_similarity(spark, data_dir).where(F.col("similarity") >= min_similarity)
+    labels = graph.component_sizes(graph.connected_components(edges, "user_id", "neighbor_id"))
+    return labels.select(F.col("vertex").alias("user_id"), F.col("component").alias("group_id"), "size")
+
+
+# ------------------------------------------------------------------ restartable searches
+
+def multi_pass_blocked_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked search over shifts 1..9, each pass committed before the next."""
+    out = new_run_dir(spark, "multi_pass_blocked_similarity")
+    return resumable.multi_pass_blocked_similarity(spark, I.ratings(spark, data_dir),
+                                                   I.requests(spark, data_dir), out)
+
+
+def batched_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exhaustive search committed in groups of requested users; equals user_similarity."""
+    out = new_run_dir(spark, "batched_user_similarity")
+    return resumable.batched_user_similarity(spark, I.ratings(spark, data_dir), I.requests(spark, data_dir), out)
+
+
+# ------------------------------------------------------------------ approximate and sampled
+
+def approx_movie_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct raters per movie (sketch), with the exact row count."""
+    return approx.movie_rater_counts(I.ratings(spark, data_dir))
+
+
+def approx_movie_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per movie with bounded rank error."""
+    return approx.movie_rating_median(I.ratings(spark, data_dir))
+
+
+def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most-rated movies with their rating counts."""
+    return approx.top_movies(I.ratings(spark, data_dir))
+
+
+def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely similar users per requested user by MinHash over rated-movie sets."""
+    return approx.approx_similar_users(I.latest(spark, data_dir), I.ratings(spark, data_dir))
+
+
+def sampled_evaluation(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 17) -> DataFrame:
+    """Exhaustive-chain metrics estimated from a hash sample of requested users.
+
+    The sample is a fixed share of users chosen by a seeded hash of the user id (so
+    reruns agree); neighbors are still searched over the whole log.
+    """
+    split = I.holdout_split(spark, data_dir)
+    picked = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
+    sample = split.where(picked)
+    preds = predict_from_neighbors(exhaustive_search(sample, I.ratings(spark, data_dir)))
+    scored = ev.score(ev.align_predictions(preds, pf.target_actuals(sample), missing="targets"))
+    users = split.groupBy().agg(F.count_distinct("user_id").alias("requested_users"),
+                                F.count_distinct(F.when(picked, F.col("user_id"))).alias("sampled_users"))
+    m = ev.metrics(scored)
+    return (users.unionByName(m, allowMissingColumns=True)
+            .agg(*[F.max(c).alias(c) for c in ("requested_users", "sampled_users", "n", "mean_relative_error",
+                                               "correct", "wrong")])
+            .select(F.lit(fraction).alias("fraction"), "requested_users", "sampled_users", "n",
+                    "mean_relative_error", "correct", "wrong",
+                    mean_or_nan("correct", "n").alias("hit_rate")))
+
+
+def matrix_factorization_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS predictions of held-out targets, scored like the neighbor chain (no prediction = 0)."""
+    split = I.holdout_split(spark, data_dir)
+    ratings = I.ratings(spark, data_dir)
+    targets = pf.target_actuals(split)
+    held = split.where("is_target").select("user_id", "movie_id").distinct()
+    train = ratings.join(held, ["user_id", "movie_id"], "left_anti")
+    preds = factorization.als_predictions(train, targets.select(*ev.KEYS))
+    scored = ev.score(ev.align_predictions(preds.where(F.col("prediction").isNotNull()), targets,
+                                           missing="targets"))
+    return scored.select("user_id", "movie_id", "actual", "prediction", "has_prediction", "relative_error",
+                         "is_hit")
