@@ -50,10 +50,14 @@ def neighbors_for(split: DataFrame, ratings: DataFrame, strategy: str = "exhaust
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def run_profiles(spark: SparkSession, ratings: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Stage 1: write profiles and return them as read back from text."""
+def run_profiles(spark: SparkSession, ratings: DataFrame, requests: DataFrame, out_dir: str,
+                 order_by: str = "line_no") -> DataFrame:
+    """Stage 1: write profiles and return them as read back from text.
+
+    ``order_by`` names the requests' line-order column (``position`` for request text).
+    """
     path = os.path.join(out_dir, "profiles")
-    text.write_profiles(build_profiles(ratings, requests), path)
+    text.write_profiles(build_profiles(ratings, requests, order_by), path)
     return text.read_profiles(spark, path)
 
 
@@ -101,15 +105,15 @@ def run_scores(spark: SparkSession, predictions: DataFrame, actuals: DataFrame,
 
 
 def predict_chain(spark: SparkSession, ratings: DataFrame, requests: DataFrame, out_dir: str,
-                  **search) -> tuple[DataFrame, DataFrame]:
+                  order_by: str = "line_no", **search) -> tuple[DataFrame, DataFrame]:
     """Stages 1-3. Returns (profiles, predictions), both read back from their folders."""
-    profiles = run_profiles(spark, ratings, requests, out_dir)
+    profiles = run_profiles(spark, ratings, requests, out_dir, order_by)
     neighbors = run_neighbors(spark, profiles, ratings, out_dir, **search)
     return profiles, run_predictions(spark, neighbors, out_dir)
 
 
 def evaluation_chain(spark: SparkSession, ratings: DataFrame, requests: DataFrame, out_dir: str,
-                     **search) -> DataFrame:
+                     order_by: str = "line_no", **search) -> DataFrame:
     """All four stages; returns (n, mean_relative_error, correct, wrong)."""
-    profiles, predictions = predict_chain(spark, ratings, requests, out_dir, **search)
+    profiles, predictions = predict_chain(spark, ratings, requests, out_dir, order_by, **search)
     return run_scores(spark, predictions, held_out_ratings(profiles), out_dir)
