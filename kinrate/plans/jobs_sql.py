@@ -444,6 +444,39 @@ SELECT q.line_no, q.user_id, q.line_no = l.last_line AS is_latest,
        q.user_id IN (SELECT user_id FROM r) AS user_has_ratings
 FROM rating_requests q JOIN last l ON q.user_id = l.user_id LEFT JOIN rated ON rated.line_no = q.line_no"""
 
+_CANDIDATES = """
+r AS (SELECT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL),
+latest AS (SELECT user_id, arg_max(movie_ids, line_no) AS movie_ids FROM rating_requests GROUP BY user_id),
+own AS (SELECT * FROM r WHERE user_id IN (SELECT user_id FROM latest)),
+sims AS (
+  SELECT o.user_id, v.user_id AS neighbor_id, 1.0 / (1.0 + sum((o.rating - v.rating) * (o.rating - v.rating)))
+         AS similarity
+  FROM own o JOIN r v ON v.movie_id = o.movie_id AND v.user_id <> o.user_id
+  GROUP BY o.user_id, v.user_id)"""
+
+PREDICT_UNSEEN_REQUESTS = "WITH " + _CANDIDATES + """,
+req AS (SELECT DISTINCT user_id, movie_id
+        FROM (SELECT user_id, unnest(movie_ids) AS movie_id FROM latest)
+        WHERE user_id IN (SELECT user_id FROM own)),
+unseen AS (SELECT * FROM req q
+           WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.user_id = q.user_id AND o.movie_id = q.movie_id)),
+votes AS (SELECT u.user_id, u.movie_id, s.similarity, v.rating
+          FROM unseen u JOIN r v ON v.movie_id = u.movie_id
+          JOIN sims s ON s.user_id = u.user_id AND s.neighbor_id = v.user_id)
+SELECT user_id, movie_id, sum(similarity * rating) / sum(similarity) AS prediction, count(*) AS votes
+FROM votes GROUP BY user_id, movie_id"""
+
+TOP_MOVIE_RECOMMENDATIONS = "WITH " + _CANDIDATES + """,
+cand AS (SELECT s.user_id, v.movie_id, s.similarity, v.rating
+         FROM sims s JOIN r v ON v.user_id = s.neighbor_id
+         WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.user_id = s.user_id AND o.movie_id = v.movie_id)),
+agg AS (SELECT user_id, movie_id, sum(similarity * rating) / sum(similarity) AS prediction, count(*) AS votes
+        FROM cand GROUP BY user_id, movie_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id
+                                        ORDER BY round(prediction, 9) DESC, votes DESC, movie_id) AS rank
+           FROM agg)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction, votes FROM ranked WHERE rank <= 10"""
+
 # Queries whose result is all scalar columns, by job name.
 SCALAR = {
     "predict_ratings": PREDICT_RATINGS,
@@ -497,6 +530,8 @@ SCALAR = {
     "similarity_histogram": SIMILARITY_HISTOGRAM,
     "prediction_vote_counts": PREDICTION_VOTE_COUNTS,
     "prediction_coverage": PREDICTION_COVERAGE,
+    "predict_unseen_requests": PREDICT_UNSEEN_REQUESTS,
+    "top_movie_recommendations": TOP_MOVIE_RECOMMENDATIONS,
 }
 
 # Queries with array columns; compared after sorting the arrays' entries.
