@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrate import schemas
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
 from kinrate.functions.scoring import similarity_from_distance
 
@@ -69,26 +70,31 @@ def pair_distances(co: DataFrame, with_evidence: bool = True) -> DataFrame:
     * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies;
     * ``evidence``: v's (movie_id, rating) per target pair, sorted (``with_evidence``).
 
-    Without evidence the aggregate holds only sums, so it stays a code-generated hash
-    aggregate with a partial step; the evidence list needs an object aggregate.
+    The sums are one code-generated hash aggregate over every shared pair, combined
+    partially on each task. Evidence comes only from u's target movies -- a small share
+    of the pairs -- so it is collected in a second aggregate over the target pairs alone
+    and joined back by (u, v); both sides arrive partitioned on (u, v), so the join adds
+    no exchange.
     """
     w = F.col("weight")
     diff2 = (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
     t = F.col("is_target")
-    sums = [F.sum(w * diff2).alias("sq_distance"),
-            F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
-            F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
-            F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")]
+    sums = (co.groupBy("user_id", "neighbor_id")
+            .agg(F.sum(w * diff2).alias("sq_distance"),
+                 F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
+                 F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
+                 F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")))
     if not with_evidence:
-        return co.groupBy("user_id", "neighbor_id").agg(*sums)
-    agg = (co.groupBy("user_id", "neighbor_id")
-           .agg(*sums,
-                F.collect_list(F.when(t, F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
-                                                  w.alias("weight")))).alias("_ev")))
+        return sums
+    entries = (co.where(t).groupBy("user_id", "neighbor_id")
+               .agg(F.collect_list(F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
+                                            w.alias("weight"))).alias("_ev")))
     evidence = F.array_sort(F.flatten(F.transform(
         "_ev", lambda e: F.array_repeat(F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")),
                                         e["weight"].cast("int")))))
-    return agg.withColumn("evidence", evidence).drop("_ev")
+    empty = F.array().cast(schemas.PAIRS)
+    return (sums.join(entries, ["user_id", "neighbor_id"], "left")
+            .withColumn("evidence", F.coalesce(evidence, empty)).drop("_ev"))
 
 
 def eligible_neighbors(pairs: DataFrame, require_history: bool = True) -> DataFrame:
