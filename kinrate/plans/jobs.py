@@ -638,3 +638,26 @@ def matrix_factorization_predictions(spark: SparkSession, data_dir: str) -> Data
                                            missing="targets"))
     return scored.select("user_id", "movie_id", "actual", "prediction", "has_prediction", "relative_error",
                          "is_hit")
+
+
+# ------------------------------------------------------------------ further evaluation
+
+def evaluate_recommender_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exhaustive chain with the loose search (a shared target movie suffices, no shared
+    history needed): n, mean relative error, correct, wrong -- to measure what the
+    shared-history requirement of the exhaustive search costs or gains."""
+    return ev.metrics(_target_scores(spark, data_dir, "loose"))
+
+
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per (user, movie): the row loaded last (then the latest rated_at,
+    null lowest, then the larger rating), with how many rows the key had.
+
+    Re-rated movies and reloaded rows collapse to the value a user holds now; this is
+    the deduplicated log a production recommender would train on.
+    """
+    order = F.struct("loaded_at", "rated_at", "rating")
+    return (I.rating_log(spark, data_dir).where(F.col("rating").isNotNull())
+            .groupBy("user_id", "movie_id")
+            .agg(F.max_by("rating", order).alias("rating"), F.max("loaded_at").alias("loaded_at"),
+                 F.count("*").alias("n_rows")))

@@ -207,6 +207,7 @@ FROM preds p LEFT JOIN movie_titles t ON p.movie_id = t.movie_id"""
 EVALUATE_RECOMMENDER = _chain("exhaustive") + _METRICS
 EVALUATE_RECOMMENDER_BLOCKED = _chain("blocked") + _METRICS
 EVALUATE_RECOMMENDER_HISTORY_ONLY = _chain("history_only") + _METRICS
+EVALUATE_RECOMMENDER_LOOSE = _chain("loose") + _METRICS
 
 STRATEGY_COMPARISON = "WITH " + _BASE + _search("exhaustive") + _search("blocked", sfx="_b") + """
 SELECT a.user_id, a.movie_id, a.actual, e.prediction AS exhaustive, b.prediction AS blocked
@@ -477,6 +478,12 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id
            FROM agg)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction, votes FROM ranked WHERE rank <= 10"""
 
+LATEST_RATINGS = """
+SELECT user_id, movie_id,
+       arg_max(rating, (loaded_at, coalesce(epoch_us(rated_at), -9223372036854775807), rating)) AS rating,
+       max(loaded_at) AS loaded_at, count(*) AS n_rows
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id"""
+
 # Queries whose result is all scalar columns, by job name.
 SCALAR = {
     "predict_ratings": PREDICT_RATINGS,
@@ -532,6 +539,8 @@ SCALAR = {
     "prediction_coverage": PREDICTION_COVERAGE,
     "predict_unseen_requests": PREDICT_UNSEEN_REQUESTS,
     "top_movie_recommendations": TOP_MOVIE_RECOMMENDATIONS,
+    "evaluate_recommender_loose": EVALUATE_RECOMMENDER_LOOSE,
+    "latest_ratings": LATEST_RATINGS,
 }
 
 # Queries with array columns; compared after sorting the arrays' entries.
