@@ -17,11 +17,12 @@ BLOCK_WIDTH = 264943
 BLOCK_COUNT = 10
 
 
-def user_block(user_id: Column | str, width: int = BLOCK_WIDTH, blocks: int = BLOCK_COUNT) -> Column:
-    """The block of a user id, as an int in ``0 .. blocks - 1``."""
+def user_block(user_id: Column | str, width: int | Column = BLOCK_WIDTH, blocks: int = BLOCK_COUNT) -> Column:
+    """The block of a user id, as an int in ``0 .. blocks - 1``; ``width`` may be a column."""
     x = F.col(user_id) if isinstance(user_id, str) else user_id
-    in_range = (x > 0) & (x <= F.lit((blocks - 1) * width))
-    return (F.when(in_range, F.floor((x - 1) / F.lit(width)))
+    w = width if isinstance(width, Column) else F.lit(width)
+    in_range = (x > 0) & (x <= w * F.lit(blocks - 1))
+    return (F.when(in_range, F.floor((x - 1) / w))
             .otherwise(F.lit(blocks - 1))
             .cast("int"))
 

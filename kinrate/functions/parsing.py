@@ -70,20 +70,20 @@ def pairs_text(pairs: Column | str, sep: str) -> Column:
     )
 
 
-def parse_pairs(items: Column, require_all: bool = True) -> tuple[Column, Column]:
+# A ``movie:rating`` item: a non-empty movie without colons, one colon, a decimal rating.
+PAIR = "^[^:]+:" + DECIMAL[1:]
+
+
+def parse_pairs(items: Column) -> tuple[Column, Column]:
     """Parse an array of ``movie:rating`` strings.
 
     Returns ``(pairs, all_valid)``: the array of (movie_id, rating) structs in input
     order, and whether every item had exactly one colon, a non-empty movie and a
-    decimal rating.
+    decimal rating. One regular-expression test and two substring cuts per item.
     """
     parsed = F.transform(
         items,
-        lambda s: F.struct(
-            F.when(F.size(F.split(s, ":")) == 2, F.split(s, ":").getItem(0)).alias("movie_id"),
-            parse_double(F.when(F.size(F.split(s, ":")) == 2, F.split(s, ":").getItem(1))).alias("rating"),
-        ),
-    )
-    ok = F.forall(parsed, lambda p: p["movie_id"].isNotNull() & (F.length(p["movie_id"]) > 0)
-                  & p["rating"].isNotNull())
+        lambda s: F.struct(F.substring_index(s, ":", 1).alias("movie_id"),
+                           F.substring_index(s, ":", -1).try_cast("double").alias("rating")))
+    ok = F.forall(items, lambda s: s.rlike(PAIR))
     return parsed, ok

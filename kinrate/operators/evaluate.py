@@ -66,6 +66,15 @@ def hit_summaries(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                  F.count_if(~F.col("is_hit")).alias("wrong")))
 
 
+def metrics_partials(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable (by..., n, sum_error, correct, wrong) in one aggregate."""
+    return (scored.groupBy(*by)
+            .agg(F.count("*").alias("n"),
+                 F.coalesce(F.sum("relative_error"), F.lit(0.0)).alias("sum_error"),
+                 F.count_if("is_hit").alias("correct"),
+                 F.count_if(~F.col("is_hit")).alias("wrong")))
+
+
 def metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., n, mean_relative_error, correct, wrong) in one aggregate."""
     return (scored.groupBy(*by)

@@ -62,7 +62,8 @@ def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_
             .drop("block"))
 
 
-def pair_distances(co: DataFrame, with_evidence: bool = True) -> DataFrame:
+def pair_distances(co: DataFrame, with_evidence: bool = True,
+                   keys: tuple[str, ...] = ("user_id", "neighbor_id")) -> DataFrame:
     """One row per (u, v) with distances, pair counts and the neighbor's evidence.
 
     * ``sq_distance``: sum of squared differences over all shared rating pairs;
@@ -70,6 +71,8 @@ def pair_distances(co: DataFrame, with_evidence: bool = True) -> DataFrame:
     * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies;
     * ``evidence``: v's (movie_id, rating) per target pair, sorted (``with_evidence``).
 
+    ``keys`` may add leading grouping columns (a search parameter such as the width).
+
     The sums are one code-generated hash aggregate over every shared pair, combined
     partially on each task. Evidence comes only from u's target movies -- a small share
     of the pairs -- so it is collected in a second aggregate over the target pairs alone
@@ -79,21 +82,22 @@ def pair_distances(co: DataFrame, with_evidence: bool = True) -> DataFrame:
     w = F.col("weight")
     diff2 = (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
     t = F.col("is_target")
-    sums = (co.groupBy("user_id", "neighbor_id")
+    keys = list(keys)
+    sums = (co.groupBy(*keys)
             .agg(F.sum(w * diff2).alias("sq_distance"),
                  F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
                  F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
                  F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")))
     if not with_evidence:
         return sums
-    entries = (co.where(t).groupBy("user_id", "neighbor_id")
+    entries = (co.where(t).groupBy(*keys)
                .agg(F.collect_list(F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
                                             w.alias("weight"))).alias("_ev")))
     evidence = F.array_sort(F.flatten(F.transform(
         "_ev", lambda e: F.array_repeat(F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")),
                                         e["weight"].cast("int")))))
     empty = F.array().cast(schemas.PAIRS)
-    return (sums.join(entries, ["user_id", "neighbor_id"], "left")
+    return (sums.join(entries, keys, "left")
             .withColumn("evidence", F.coalesce(evidence, empty)).drop("_ev"))
 
 
@@ -129,3 +133,49 @@ def blocked_user_similarity(split: DataFrame, ratings: DataFrame, width: int = B
     pairs = eligible_neighbors(pair_distances(blocked_co_ratings(split, ratings, width, blocks, shift)),
                                require_history=False)
     return _neighbors(pairs, "sq_distance")
+
+
+def all_pairs(split: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The pair table of every (u, v) sharing a movie: distances, counts and evidence.
+
+    Every strategy's neighbors are a filter of this one table, so a job that needs
+    several strategies joins the log once.
+    """
+    return pair_distances(co_ratings(split, ratings))
+
+
+def neighbors_from_pairs(pairs: DataFrame, strategy: str = "exhaustive", width: int = BLOCK_WIDTH,
+                         blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
+    """Neighbors of one strategy ('exhaustive', 'loose', 'history_only', 'blocked') from the pair table."""
+    if strategy == "exhaustive":
+        return _neighbors(eligible_neighbors(pairs, True), "sq_distance")
+    if strategy == "loose":
+        return _neighbors(eligible_neighbors(pairs, False), "sq_distance")
+    if strategy == "history_only":
+        return _neighbors(eligible_neighbors(pairs, True), "sq_distance_history")
+    if strategy == "blocked":
+        in_block = (user_block("neighbor_id", width, blocks)
+                    == shifted_block(user_block("user_id", width, blocks), shift, blocks))
+        return _neighbors(eligible_neighbors(pairs.where(in_block), False), "sq_distance")
+    raise ValueError(f"unknown strategy {strategy!r}")
+
+
+def blocked_sweep(split: DataFrame, ratings: DataFrame, widths: tuple[int, ...],
+                  blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
+    """Blocked neighbors for several block widths from one join: (width, user_id, neighbor_id,
+    similarity, evidence).
+
+    Both sides carry one row per width with that width's block, and the join key is
+    (movie, width, block); the join output is the sum of the blocked searches, far
+    less than the all-pairs join.
+    """
+    w = F.explode(F.array(*[F.lit(x).cast("bigint") for x in widths])).alias("width")
+    left = (requested_side(split).select("*", w)
+            .withColumn("block", shifted_block(user_block("user_id", F.col("width"), blocks), shift, blocks)))
+    right = (_log_side(ratings).select("*", w)
+             .withColumn("block", user_block("neighbor_id", F.col("width"), blocks)))
+    co = (left.join(right, ["movie_id", "width", "block"])
+          .where(F.col("user_id") != F.col("neighbor_id")).drop("block"))
+    pairs = eligible_neighbors(pair_distances(co, keys=("width", "user_id", "neighbor_id")), False)
+    return pairs.select("width", "user_id", "neighbor_id",
+                        similarity_from_distance("sq_distance").alias("similarity"), "evidence")

@@ -85,20 +85,24 @@ def run_scores(spark: SparkSession, predictions: DataFrame, actuals: DataFrame,
     """
     scored = ev.score(ev.align_predictions(ev.best_predictions(predictions), actuals))
     part = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(parts)).alias("part")
-    scored = scored.select("*", part)
+    # Both kinds of partial come from one aggregate; the few partial rows are kept in
+    # memory so that writing the two folders does not score the keys twice.
+    partials = ev.metrics_partials(scored.select("*", part), ["part"]).cache()
     err_path = os.path.join(out_dir, "error_summaries")
     hit_path = os.path.join(out_dir, "hit_summaries")
-    text.write_summaries(ev.error_summaries(scored, ["part"]), err_path, ["n", "sum_error"])
-    text.write_summaries(ev.hit_summaries(scored, ["part"]), hit_path, ["correct", "wrong"])
-    # Merge both kinds of partials in one global aggregate (one row, no join needed).
-    partials = text.read_error_summaries(spark, err_path).unionByName(
+    text.write_summaries(partials, err_path, ["n", "sum_error"])
+    text.write_summaries(partials, hit_path, ["correct", "wrong"])
+    partials.unpersist()
+    # Merge both kinds of partials as written, in one global aggregate (one row, no join).
+    written = text.read_error_summaries(spark, err_path).unionByName(
         text.read_hit_summaries(spark, hit_path), allowMissingColumns=True)
-    merged = (partials
+    merged = (written
               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
                    F.coalesce(F.sum("sum_error"), F.lit(0.0)).alias("sum_error"),
                    F.coalesce(F.sum("correct"), F.lit(0)).alias("correct"),
                    F.coalesce(F.sum("wrong"), F.lit(0)).alias("wrong"))
-              .select("n", mean_or_nan("sum_error", "n").alias("mean_relative_error"), "correct", "wrong"))
+              .select("n", mean_or_nan("sum_error", "n").alias("mean_relative_error"), "correct", "wrong")
+              .cache())
     text.write_error_metric(merged, os.path.join(out_dir, "error_metric"))
     text.write_hit_metric(merged, os.path.join(out_dir, "hit_metric"))
     return merged

@@ -23,6 +23,7 @@ from kinrate.operators import profiles as pf
 from kinrate.operators import stats
 from kinrate.operators.predict import predict_ratings as predict_from_neighbors
 from kinrate.operators.predict import vote_statistics
+from kinrate.operators.similarity import all_pairs, blocked_sweep, neighbors_from_pairs
 from kinrate.operators.similarity import (
     blocked_user_similarity as blocked_search,
 )
@@ -138,6 +139,12 @@ def _target_scores(spark: SparkSession, data_dir: str, strategy: str = "exhausti
     return ev.score(ev.align_predictions(preds, pf.target_actuals(split), missing="targets"))
 
 
+def _both_searches(spark: SparkSession, data_dir: str, split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exhaustive and blocked neighbors from one pair table (the log is joined once)."""
+    pairs = all_pairs(split, I.ratings(spark, data_dir))
+    return neighbors_from_pairs(pairs, "exhaustive"), neighbors_from_pairs(pairs, "blocked")
+
+
 def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged exhaustive chain: profiles, neighbors, predictions, partial summaries, metrics."""
     out = new_run_dir(spark, "evaluate_recommender")
@@ -159,9 +166,9 @@ def evaluate_recommender_history_only(spark: SparkSession, data_dir: str) -> Dat
 def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exhaustive and blocked predictions of every target key beside its actual (null = no votes)."""
     split = I.holdout_split(spark, data_dir)
-    ratings = I.ratings(spark, data_dir)
-    ex = predict_from_neighbors(exhaustive_search(split, ratings)).withColumnRenamed("prediction", "exhaustive")
-    bl = predict_from_neighbors(blocked_search(split, ratings)).withColumnRenamed("prediction", "blocked")
+    ex_nb, bl_nb = _both_searches(spark, data_dir, split)
+    ex = predict_from_neighbors(ex_nb).withColumnRenamed("prediction", "exhaustive")
+    bl = predict_from_neighbors(bl_nb).withColumnRenamed("prediction", "blocked")
     return (pf.target_actuals(split)
             .join(ex, ev.KEYS, "left")
             .join(bl, ev.KEYS, "left")
@@ -216,19 +223,27 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocked-chain accuracy and coverage for several block widths."""
-    out = None
-    for width in SWEEP_WIDTHS:
-        scored = _target_scores(spark, data_dir, "blocked", width=width, blocks=BLOCK_COUNT)
-        m = (scored.agg(F.count("*").alias("n"),
-                        F.coalesce(F.sum("relative_error"), F.lit(0.0)).alias("_sum"),
-                        F.count_if("is_hit").alias("correct"),
-                        F.count_if("has_prediction").alias("predicted"))
-             .select(F.lit(width).cast("bigint").alias("width"), "n",
-                     mean_or_nan("_sum", "n").alias("mean_relative_error"), "correct",
-                     (F.col("n") - F.col("correct")).alias("wrong"), "predicted"))
-        out = m if out is None else out.unionByName(m)
-    return out
+    """Blocked-chain accuracy and coverage for several block widths, from one join."""
+    split = I.holdout_split(spark, data_dir)
+    neighbors = blocked_sweep(split, I.ratings(spark, data_dir), SWEEP_WIDTHS)
+    votes = neighbors.select("width", "user_id", "similarity", F.inline("evidence"))
+    preds = (votes.groupBy("width", "user_id", "movie_id")
+             .agg(F.sum(F.col("similarity") * F.col("rating")).alias("_num"), F.sum("similarity").alias("_den"))
+             .select("width", "user_id", "movie_id", (F.col("_num") / F.col("_den")).alias("prediction"),
+                     F.lit(True).alias("has_prediction")))
+    widths = F.explode(F.array(*[F.lit(x).cast("bigint") for x in SWEEP_WIDTHS])).alias("width")
+    keys = pf.target_actuals(split).select("*", widths)
+    scored = ev.score(keys.join(preds, ["width", *ev.KEYS], "left")
+                      .select("width", *ev.KEYS, "actual",
+                              F.coalesce("prediction", F.lit(0.0)).alias("prediction"),
+                              F.coalesce("has_prediction", F.lit(False)).alias("has_prediction")))
+    return (scored.groupBy("width")
+            .agg(F.count("*").alias("n"),
+                 F.coalesce(F.sum("relative_error"), F.lit(0.0)).alias("_sum"),
+                 F.count_if("is_hit").alias("correct"),
+                 F.count_if("has_prediction").alias("predicted"))
+            .select("width", "n", mean_or_nan("_sum", "n").alias("mean_relative_error"), "correct",
+                    (F.col("n") - F.col("correct")).alias("wrong"), "predicted"))
 
 
 def movie_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,13 +269,13 @@ def movie_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_vs_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-mean baseline against both neighbor strategies on the same target keys."""
     split = I.holdout_split(spark, data_dir)
-    ratings = I.ratings(spark, data_dir)
     actuals = pf.target_actuals(split)
+    ex_nb, bl_nb = _both_searches(spark, data_dir, split)
     methods = {
         "movie_mean": movie_mean_baseline(spark, data_dir).select(*ev.KEYS, "prediction")
         .where(F.col("prediction").isNotNull()),
-        "exhaustive": predict_from_neighbors(exhaustive_search(split, ratings)),
-        "blocked": predict_from_neighbors(blocked_search(split, ratings)),
+        "exhaustive": predict_from_neighbors(ex_nb),
+        "blocked": predict_from_neighbors(bl_nb),
     }
     out = None
     for name, preds in methods.items():
@@ -273,11 +288,9 @@ def baseline_vs_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of target keys each neighbor search can predict."""
     split = I.holdout_split(spark, data_dir)
-    ratings = I.ratings(spark, data_dir)
     targets = pf.target_actuals(split).select(*ev.KEYS)
     out = None
-    for name, neighbors in (("exhaustive", exhaustive_search(split, ratings)),
-                            ("blocked", blocked_search(split, ratings))):
+    for name, neighbors in zip(("exhaustive", "blocked"), _both_searches(spark, data_dir, split)):
         voted = predict_from_neighbors(neighbors).select(*ev.KEYS, F.lit(True).alias("voted"))
         m = (targets.join(voted, ev.KEYS, "left")
              .agg(F.count("*").alias("targets"), F.count_if(F.col("voted").isNotNull()).alias("predicted"))
@@ -290,10 +303,10 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested user with ratings: exhaustive and blocked neighbor counts (0 when none)."""
     split = I.holdout_split(spark, data_dir)
-    ratings = I.ratings(spark, data_dir)
     users = split.select("user_id").distinct()
-    ex = exhaustive_search(split, ratings).groupBy("user_id").agg(F.count("*").alias("exhaustive"))
-    bl = blocked_search(split, ratings).groupBy("user_id").agg(F.count("*").alias("blocked"))
+    ex_nb, bl_nb = _both_searches(spark, data_dir, split)
+    ex = ex_nb.groupBy("user_id").agg(F.count("*").alias("exhaustive"))
+    bl = bl_nb.groupBy("user_id").agg(F.count("*").alias("blocked"))
     return (users.join(ex, "user_id", "left").join(bl, "user_id", "left")
             .select("user_id", F.coalesce("exhaustive", F.lit(0)).alias("exhaustive"),
                     F.coalesce("blocked", F.lit(0)).alias("blocked")))
