@@ -32,7 +32,7 @@ from kinrate.operators.similarity import (
 )
 from kinrate.plans import chain, resumable
 from kinrate.plans import inputs as I
-from kinrate.session import new_run_dir
+from kinrate.session import materialize, new_run_dir
 from kinrate.sources import lines as L
 from kinrate.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def _target_scores(spark: SparkSession, data_dir: str, strategy: str = "exhausti
 
 def _both_searches(spark: SparkSession, data_dir: str, split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exhaustive and blocked neighbors from one pair table (the log is joined once)."""
-    pairs = all_pairs(split, I.ratings(spark, data_dir))
+    pairs = materialize(all_pairs(split, I.ratings(spark, data_dir)))
     return neighbors_from_pairs(pairs, "exhaustive"), neighbors_from_pairs(pairs, "blocked")
 
 
@@ -165,7 +165,7 @@ def evaluate_recommender_history_only(spark: SparkSession, data_dir: str) -> Dat
 
 def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exhaustive and blocked predictions of every target key beside its actual (null = no votes)."""
-    split = I.holdout_split(spark, data_dir)
+    split = materialize(I.holdout_split(spark, data_dir))
     ex_nb, bl_nb = _both_searches(spark, data_dir, split)
     ex = predict_from_neighbors(ex_nb).withColumnRenamed("prediction", "exhaustive")
     bl = predict_from_neighbors(bl_nb).withColumnRenamed("prediction", "blocked")
@@ -246,17 +246,11 @@ def block_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n") - F.col("correct")).alias("wrong"), "predicted"))
 
 
-def movie_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each target key predicted by the movie's mean rating over all other users' rows.
-
-    The movie totals are one partial aggregate over the log; the target user's own
-    rows are subtracted from them, so no per-target scan of the movie's raters is made.
-    """
-    split = I.holdout_split(spark, data_dir)
+def _movie_means(split: DataFrame, ratings: DataFrame) -> DataFrame:
     targets = pf.target_actuals(split)
-    own = (split.join(targets.select(*ev.KEYS), ev.KEYS, "left_semi")
+    own = (split.where("is_target")
            .groupBy(*ev.KEYS).agg(F.sum("rating").alias("own_sum"), F.count("*").alias("own_n")))
-    movie_totals = (I.ratings(spark, data_dir)
+    movie_totals = (ratings
                     .join(targets.select("movie_id").distinct(), "movie_id", "left_semi")
                     .groupBy("movie_id").agg(F.sum("rating").alias("all_sum"), F.count("*").alias("all_n")))
     raters = F.col("all_n") - F.col("own_n")
@@ -266,13 +260,23 @@ def movie_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
                     raters.alias("raters")))
 
 
+def movie_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target key predicted by the movie's mean rating over all other users' rows.
+
+    The movie totals are one partial aggregate over the log (restricted to target
+    movies); the target user's own rows of the movie (all of them targets) are
+    subtracted, so no per-target scan of the movie's raters is made.
+    """
+    return _movie_means(I.holdout_split(spark, data_dir), I.ratings(spark, data_dir))
+
+
 def baseline_vs_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-mean baseline against both neighbor strategies on the same target keys."""
-    split = I.holdout_split(spark, data_dir)
+    split = materialize(I.holdout_split(spark, data_dir))
     actuals = pf.target_actuals(split)
     ex_nb, bl_nb = _both_searches(spark, data_dir, split)
     methods = {
-        "movie_mean": movie_mean_baseline(spark, data_dir).select(*ev.KEYS, "prediction")
+        "movie_mean": _movie_means(split, I.ratings(spark, data_dir)).select(*ev.KEYS, "prediction")
         .where(F.col("prediction").isNotNull()),
         "exhaustive": predict_from_neighbors(ex_nb),
         "blocked": predict_from_neighbors(bl_nb),
@@ -287,7 +291,7 @@ def baseline_vs_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of target keys each neighbor search can predict."""
-    split = I.holdout_split(spark, data_dir)
+    split = materialize(I.holdout_split(spark, data_dir))
     targets = pf.target_actuals(split).select(*ev.KEYS)
     out = None
     for name, neighbors in zip(("exhaustive", "blocked"), _both_searches(spark, data_dir, split)):
@@ -302,7 +306,7 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested user with ratings: exhaustive and blocked neighbor counts (0 when none)."""
-    split = I.holdout_split(spark, data_dir)
+    split = materialize(I.holdout_split(spark, data_dir))
     users = split.select("user_id").distinct()
     ex_nb, bl_nb = _both_searches(spark, data_dir, split)
     ex = ex_nb.groupBy("user_id").agg(F.count("*").alias("exhaustive"))

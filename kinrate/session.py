@@ -16,6 +16,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Treat opening a file as cheap (256 KiB instead of 4 MiB), so that the small text
+    # folders handed between stages split across tasks; large files are unaffected.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Let adaptive coalescing keep shuffle partitions down to 128 KiB: a small shuffle
+    # that feeds a fanning-out join (pairs -> all of a neighbor's movies) keeps its tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
     "spark.ui.enabled": "false",
 }
 
@@ -62,3 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder under the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used for an intermediate that several branches of one job read (the holdout split,
+    the pair table): it is computed once, and a lost executor no longer sends the
+    recomputation back to the rating log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
