@@ -34,7 +34,9 @@ from kinrate.plans import chain, resumable
 from kinrate.plans import inputs as I
 from kinrate.session import materialize, new_run_dir
 from kinrate.sources import lines as L
+from kinrate.sources import text
 from kinrate.sources.tables import read_table
+from kinrate.streaming.store import UpsertTable
 
 # Widths compared by the block-width sweep: a quarter, half, one and two times the default.
 SWEEP_WIDTHS = (66236, 132472, 264943, 529886)
@@ -45,18 +47,38 @@ SWEEP_TOLERANCES = (0.0, 0.5, 1.0, 2.0)
 # ------------------------------------------------------------------ holdout and search
 
 def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested users' ratings split into held-out targets and history."""
-    return pf.build_profiles(I.ratings(spark, data_dir), I.requests(spark, data_dir))
+    """Requested users' ratings split into held-out targets and history.
 
+    Writes one text line per profile (``user,targets,history``) into a fresh folder --
+    never over an existing one -- and returns the profiles as read back from it.
+    """
+    out = new_run_dir(spark, "build_profiles")
+    return chain.run_profiles(spark, I.ratings(spark, data_dir), I.requests(spark, data_dir), out)
 
-def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exhaustive neighbors: users sharing a target and a history movie with a requested user."""
+
+def _exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lazy exhaustive neighbors, for jobs that build on them."""
     return exhaustive_search(I.holdout_split(spark, data_dir), I.ratings(spark, data_dir))
 
 
+def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exhaustive neighbors: users sharing a target and a history movie with a requested user.
+
+    Staged: profiles are written and read back, the search reads them with the whole
+    log, and one text line per pair is written; returns the pairs as read back.
+    """
+    out = new_run_dir(spark, "user_similarity")
+    ratings = I.ratings(spark, data_dir)
+    profiles = chain.run_profiles(spark, ratings, I.requests(spark, data_dir), out)
+    return chain.run_neighbors(spark, profiles, ratings, out)
+
+
 def blocked_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbors from the next user-id block only, sharing a target movie."""
-    return blocked_search(I.holdout_split(spark, data_dir), I.ratings(spark, data_dir))
+    """Neighbors from the next user-id block only, sharing a target movie (staged like user_similarity)."""
+    out = new_run_dir(spark, "blocked_user_similarity")
+    ratings = I.ratings(spark, data_dir)
+    profiles = chain.run_profiles(spark, ratings, I.requests(spark, data_dir), out)
+    return chain.run_neighbors(spark, profiles, ratings, out, strategy="blocked")
 
 
 def loose_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +132,15 @@ def predict_requested_ratings_blocked(spark: SparkSession, data_dir: str) -> Dat
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions from stored neighbor lines (malformed lines set aside)."""
-    neighbors, _ = L.parse_neighbor_lines(read_table(spark, data_dir, "neighbor_lines"))
-    return predict_from_neighbors(neighbors)
+    """Predictions from stored neighbor lines.
+
+    Malformed lines go to a quarantine table; one ``user:movie,prediction`` line per
+    prediction is written; returns the predictions as read back.
+    """
+    out = new_run_dir(spark, "predict_ratings")
+    neighbors, bad = L.parse_neighbor_lines(read_table(spark, data_dir, "neighbor_lines"))
+    bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    return chain.run_predictions(spark, neighbors, out)
 
 
 def prediction_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +346,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exhaustive neighbor pairs per tenth of similarity, all ten buckets present."""
-    pairs = (user_similarity(spark, data_dir)
+    pairs = (_exhaustive(spark, data_dir)
              .groupBy(F.least(F.lit(9), F.floor(F.col("similarity") * 10)).cast("int").alias("bucket"))
              .agg(F.count("*").alias("pairs")))
     buckets = pairs.sparkSession.range(10).select(F.col("id").cast("int").alias("bucket"))
@@ -328,7 +356,7 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested-user pairs that are each other's exhaustive neighbors, written user_a < user_b."""
-    sim = user_similarity(spark, data_dir).select("user_id", "neighbor_id", "similarity")
+    sim = _exhaustive(spark, data_dir).select("user_id", "neighbor_id", "similarity")
     back = sim.select(F.col("user_id").alias("neighbor_id"), F.col("neighbor_id").alias("user_id"))
     return (sim.where(F.col("user_id") < F.col("neighbor_id"))
             .join(back, ["user_id", "neighbor_id"], "left_semi")
@@ -344,13 +372,23 @@ def _stored_scores(spark: SparkSession, data_dir: str, missing: str = "zero") ->
 
 
 def estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored predictions against held-out ratings: (n, sum_error), missing sides as 0."""
-    return ev.error_summaries(_stored_scores(spark, data_dir))
+    """Stored predictions against held-out ratings: (n, sum_error), missing sides as 0.
+
+    Writes the partial as one text line ``n,sum_error`` and returns it as read back.
+    """
+    out = os.path.join(new_run_dir(spark, "estimate_error"), "error_summaries")
+    text.write_summaries(ev.error_summaries(_stored_scores(spark, data_dir)), out, ["n", "sum_error"])
+    return text.read_error_summaries(spark, out)
 
 
 def estimate_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored predictions against held-out ratings: (correct, wrong), missing sides as 0."""
-    return ev.hit_summaries(_stored_scores(spark, data_dir))
+    """Stored predictions against held-out ratings: (correct, wrong), missing sides as 0.
+
+    Writes the partial as one text line ``correct,wrong`` and returns it as read back.
+    """
+    out = os.path.join(new_run_dir(spark, "estimate_hits"), "hit_summaries")
+    text.write_summaries(ev.hit_summaries(_stored_scores(spark, data_dir)), out, ["correct", "wrong"])
+    return text.read_hit_summaries(spark, out)
 
 
 def estimate_error_scored_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,15 +446,26 @@ def score_prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ partials of past runs
 
 def mean_relative_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per evaluation run: merged error partials and their mean relative error."""
+    """Per evaluation run: merged error partials and their mean relative error.
+
+    Writes one text line per run, ``run_id<TAB>mean``, and returns the merged rows.
+    """
     partials, _ = L.parse_error_partials(read_table(spark, data_dir, "eval_partials"))
-    return ev.mean_relative_error(partials, ["run_id"])
+    merged = materialize(ev.mean_relative_error(partials, ["run_id"]))
+    text.write_run_metrics(merged, os.path.join(new_run_dir(spark, "mean_relative_error"), "metrics"),
+                           "mean_relative_error")
+    return merged
 
 
 def hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per evaluation run: total correct and wrong from its hit partials."""
+    """Per evaluation run: total correct and wrong from its hit partials.
+
+    Writes one text line per run, ``run_id<TAB>correct<TAB>wrong``, and returns the totals.
+    """
     partials, _ = L.parse_hit_partials(read_table(spark, data_dir, "eval_partials"))
-    return ev.hit_totals(partials, ["run_id"])
+    totals = materialize(ev.hit_totals(partials, ["run_id"]))
+    text.write_run_metrics(totals, os.path.join(new_run_dir(spark, "hit_totals"), "metrics"), "hits")
+    return totals
 
 
 # ------------------------------------------------------------------ loading raw lines
@@ -483,9 +532,24 @@ def combined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_profiles_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles rebuilt over the rating log plus the parsed raw rating batch."""
-    combined, _ = _combined(spark, data_dir)
-    return pf.build_profiles(combined.select("user_id", "movie_id", "rating"), I.requests(spark, data_dir))
+    """Profiles rebuilt over the rating log plus the parsed raw rating batch.
+
+    The stored profile table starts as the profiles of the log alone. Malformed batch
+    lines are quarantined; profiles are rebuilt over log and batch, and only the users
+    whose profile changed are upserted -- the other stored rows are left untouched.
+    Returns the stored table after the upsert.
+    """
+    out = new_run_dir(spark, "refresh_profiles_with_batch")
+    store = UpsertTable(os.path.join(out, "profiles"), ["user_id"])
+    requests = I.requests(spark, data_dir)
+    store.write(pf.build_profiles(I.ratings(spark, data_dir), requests), 0)
+    combined, bad = _combined(spark, data_dir)
+    bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    stored = store.read(spark)
+    fresh = pf.build_profiles(combined.select("user_id", "movie_id", "rating"), requests)
+    changed = fresh.join(stored, ["user_id", "targets", "history"], "left_anti")
+    store.write(changed, 1)
+    return store.read(spark).select("user_id", "targets", "history")
 
 
 # ------------------------------------------------------------------ blocks
@@ -579,7 +643,7 @@ def top_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_user_groups(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
     """Connected clusters of strong exhaustive-neighbor links (similarity >= 0.5), undirected."""
-    edges = user_similarity(spark, data_dir).where(F.col("similarity") >= min_similarity)
+    edges = _exhaustive(spark, data_dir).where(F.col("similarity") >= min_similarity)
     labels = graph.component_sizes(graph.connected_components(edges, "user_id", "neighbor_id"))
     return labels.select(F.col("vertex").alias("user_id"), F.col("component").alias("group_id"), "size")
 
