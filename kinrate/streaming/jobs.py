@@ -158,32 +158,42 @@ def start_daily_rating_counts(source: DataFrame, out_dir: str, **kw) -> Streamin
     """Per rating day: on-time counts as additive per-batch partials, late rows to a side table.
 
     A row is on time when loaded_at is at most 48 hours after the end of its UTC day,
-    so the split depends on the row alone. The query's progress mark is the largest
-    loaded_at seen; once it passes a day's limit no on-time row for that day can still
-    arrive in loaded_at order, and ``final`` lists the day with its on-time count.
+    so the split depends on the row alone. Each micro-batch also records its progress
+    mark (the largest loaded_at seen). Rows arrive in loaded_at order, so once the mark
+    passes a day's limit no on-time row for that day can still arrive: the batch that
+    moves the mark past the limit writes the day's final on-time count to ``final``.
+    Partials are one small file per batch holding one row per day the batch touched;
+    a batch reads them filtered to the days it closes.
     """
     day_end = (F.unix_date("day") + 1) * 86400
     rows = (source.where(F.col("rated_at").isNotNull())
             .withColumn("day", utc_date("rated_at"))
             .withColumn("limit", F.timestamp_seconds(day_end + LATE_AFTER_SECONDS)))
-    partials = AppendTable(os.path.join(out_dir, "on_time"))
+    on_time_path = os.path.join(out_dir, "on_time")
     late = AppendTable(os.path.join(out_dir, "late"))
+    marks = AppendTable(os.path.join(out_dir, "marks"))
     final = AppendTable(os.path.join(out_dir, "final"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         b = batch.withColumn("is_late", F.col("loaded_at") > F.col("limit")).cache()
-        partials.write(b.where(~F.col("is_late")).groupBy("day", "limit")
-                       .agg(F.count("*").alias("on_time"), F.max("loaded_at").alias("seen")), batch_id)
+        (b.where(~F.col("is_late")).groupBy("day", "limit").agg(F.count("*").alias("on_time"))
+         .coalesce(1).write.mode("overwrite").parquet(os.path.join(on_time_path, f"batch_id={batch_id}")))
         late.write(b.where("is_late").drop("is_late"), batch_id)
+        marks.write(b.agg(F.max("loaded_at").alias("mark")), batch_id)
         b.unpersist()
-        spark = batch.sparkSession
-        so_far = spark.read.parquet(partials.path).where(F.col("batch_id") <= batch_id)
-        lates = spark.read.parquet(late.path).where(F.col("batch_id") <= batch_id)
-        mark = (so_far.select("seen").unionByName(lates.select(F.col("loaded_at").alias("seen")))
-                .agg(F.max("seen").alias("mark")))
-        closed = (so_far.groupBy("day", "limit").agg(F.sum("on_time").alias("on_time"))
-                  .join(mark, F.col("limit") < F.col("mark"))
-                  .select("day", "on_time"))
+        bounds = (spark.read.parquet(marks.path).where(F.col("batch_id") <= batch_id)
+                  .agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("mark"))).alias("before"),
+                       F.max("mark").alias("now"))
+                  .collect()[0])
+        if bounds["now"] is None or (bounds["before"] is not None and bounds["now"] <= bounds["before"]):
+            final.write(spark.createDataFrame([], "day date, on_time bigint"), batch_id)
+            return
+        closing = F.col("limit") < F.lit(bounds["now"])
+        if bounds["before"] is not None:
+            closing = closing & (F.col("limit") >= F.lit(bounds["before"]))
+        parts = spark.read.parquet(on_time_path).where(F.col("batch_id") <= batch_id)
+        closed = parts.where(closing).groupBy("day").agg(F.sum("on_time").alias("on_time"))
         final.write(closed, batch_id)
 
     return _start(rows, out_dir, handle, **kw)
@@ -195,6 +205,8 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(start_daily_rating_counts(table_stream(spark, data_dir, "movie_ratings"), out))
     on_time = (spark.read.parquet(os.path.join(out, "on_time")).groupBy("day")
                .agg(F.sum("on_time").alias("on_time")))
+    # Days the stream has already finalized agree with these totals (tested); the final
+    # state covers every day, closed or not.
     late = (AppendTable(os.path.join(out, "late")).read(spark).groupBy("day")
             .agg(F.count("*").alias("late")))
     return (on_time.join(late, "day", "full")

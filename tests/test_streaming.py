@@ -67,3 +67,26 @@ def test_counts_across_many_batches_and_a_restart(spark, mid_dir, tmp_path):
            for r in UpsertTable(os.path.join(out, "counts"), ["movie_id"]).read(spark).collect()}
     stats = {r.movie_id: r.n_ratings for r in jobs.movie_rating_stats(spark, mid_dir).collect()}
     assert {k: v[0] for k, v in got.items()} == stats
+
+
+def test_daily_counts_finalize_days_once_the_stream_passes_them(spark, mid_dir, tmp_path):
+    from kinrate.schemas import MOVIE_RATINGS
+    arrive = str(tmp_path / "arrive")
+    out = str(tmp_path / "out")
+    df = spark.read.parquet(os.path.join(mid_dir, "movie_ratings.parquet"))
+    # Arrival units in load order: each file holds one calendar year of loaded_at.
+    q = F.date_trunc("year", "loaded_at")
+    quarters = sorted(r[0] for r in df.select(q).distinct().collect())
+    for i, start in enumerate(quarters):
+        df.where(q == F.lit(start)).coalesce(1).write.parquet(os.path.join(arrive, f"part-{i:03d}"))
+    stream = (spark.readStream.schema(MOVIE_RATINGS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(arrive))
+    sj.start_daily_rating_counts(stream, out).awaitTermination()
+    final = spark.read.parquet(os.path.join(out, "final")).drop("batch_id")
+    assert final.groupBy("day").count().where("count > 1").count() == 0, "a day is finalized once"
+    totals = {r.day: r.on_time for r in spark.read.parquet(os.path.join(out, "on_time"))
+              .groupBy("day").agg(F.sum("on_time").alias("on_time")).collect()}
+    closed = {r.day: r.on_time for r in final.collect()}
+    assert closed and all(totals[d] == n for d, n in closed.items())
+    last_mark = df.agg(F.max("loaded_at")).collect()[0][0]
+    assert len(closed) >= 0.9 * len(totals) and last_mark is not None
