@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrate.functions.scoring import is_hit, mean_or_nan, relative_error
+from kinrate.functions.scoring import is_hit, mean_or_nan, relative_error, round_half_up
 
 KEYS = ["user_id", "movie_id"]
 
@@ -45,6 +45,17 @@ def align_predictions(predictions: DataFrame, actuals: DataFrame, missing: str =
                     F.coalesce("has_actual", F.lit(False)).alias("has_actual")))
 
 
+def relative_errors(aligned: DataFrame) -> DataFrame:
+    """Add ``relative_error = |p - a| / a`` (+Infinity for a = 0 < |p|, NaN for 0/0)."""
+    return aligned.withColumn("relative_error", relative_error("prediction", "actual"))
+
+
+def tolerance_hits(aligned: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Add the half-up ``rounded`` prediction and ``is_hit`` (within ``tolerance`` of the actual)."""
+    return (aligned.withColumn("rounded", round_half_up("prediction"))
+            .withColumn("is_hit", is_hit("prediction", "actual", tolerance)))
+
+
 def score(aligned: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Add ``relative_error`` and ``is_hit`` to aligned rows."""
     return (aligned
@@ -97,3 +108,19 @@ def hit_totals(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (summaries.groupBy(*by)
             .agg(F.coalesce(F.sum("correct"), F.lit(0)).alias("correct"),
                  F.coalesce(F.sum("wrong"), F.lit(0)).alias("wrong")))
+
+
+def estimate_error(predictions: DataFrame, profiles: DataFrame, by: Sequence[str] = (),
+                   missing: str = "zero") -> DataFrame:
+    """Score predictions against the targets of profiles: (by..., n, sum_error)."""
+    from kinrate.operators.profiles import held_out_ratings
+    aligned = align_predictions(best_predictions(predictions), held_out_ratings(profiles), missing)
+    return error_summaries(relative_errors(aligned), by)
+
+
+def estimate_hits(predictions: DataFrame, profiles: DataFrame, by: Sequence[str] = (),
+                  tolerance: float = 1.0, missing: str = "zero") -> DataFrame:
+    """Score predictions against the targets of profiles: (by..., correct, wrong)."""
+    from kinrate.operators.profiles import held_out_ratings
+    aligned = align_predictions(best_predictions(predictions), held_out_ratings(profiles), missing)
+    return hit_summaries(tolerance_hits(aligned, tolerance), by)

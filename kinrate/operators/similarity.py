@@ -101,6 +101,24 @@ def pair_distances(co: DataFrame, with_evidence: bool = True,
             .withColumn("evidence", F.coalesce(evidence, empty)).drop("_ev"))
 
 
+def assign_user_blocks(df: DataFrame, column: str = "user_id", width: int = BLOCK_WIDTH,
+                       blocks: int = BLOCK_COUNT, shift: int = 0, into: str = "block") -> DataFrame:
+    """Label rows by the id block of ``column`` (upper bounds inclusive; ids <= 0 or past
+    the end go to the last block), moved ``shift`` blocks on with wrap-around."""
+    return df.withColumn(into, shifted_block(user_block(column, width, blocks), shift, blocks))
+
+
+def similarity_scores(distances: DataFrame, distance: str = "sq_distance") -> DataFrame:
+    """Add ``similarity = 1 / (1 + distance)`` to a table of squared distances."""
+    return distances.withColumn("similarity", similarity_from_distance(distance))
+
+
+def neighbor_evidence(co: DataFrame) -> DataFrame:
+    """(user_id, neighbor_id, evidence): the neighbor's ratings of the user's target movies,
+    one entry per (target rating of u, rating of v) pair, sorted."""
+    return pair_distances(co).select("user_id", "neighbor_id", "evidence").where(F.size("evidence") > 0)
+
+
 def eligible_neighbors(pairs: DataFrame, require_history: bool = True) -> DataFrame:
     """Pairs that share a target movie, and with ``require_history`` also a history movie."""
     cond = F.col("n_targets") > 0

@@ -27,7 +27,14 @@ from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH
 from kinrate.functions.scoring import mean_or_nan
 from kinrate.operators import evaluate as ev
 from kinrate.operators.predict import predict_ratings
-from kinrate.operators.profiles import build_profiles, held_out_ratings, profile_ratings
+from kinrate.operators.profiles import (
+    build_profiles,
+    held_out_ratings,
+    latest_requests,
+    profile_ratings,
+    split_holdout,
+    target_actuals,
+)
 from kinrate.operators.similarity import blocked_user_similarity, user_similarity
 from kinrate.sources import text
 
@@ -121,3 +128,20 @@ def evaluation_chain(spark: SparkSession, ratings: DataFrame, requests: DataFram
     """All four stages; returns (n, mean_relative_error, correct, wrong)."""
     profiles, predictions = predict_chain(spark, ratings, requests, out_dir, order_by, **search)
     return run_scores(spark, predictions, held_out_ratings(profiles), out_dir)
+
+
+def evaluate_recommender(ratings: DataFrame, requests: DataFrame, strategy: str = "exhaustive",
+                         order_by: str = "line_no", **search) -> DataFrame:
+    """The whole chain as one lazy plan (no text stages): (n, mean_relative_error, correct, wrong).
+
+    Every target key is scored; a key without votes is predicted as 0.
+    """
+    split = split_holdout(ratings, latest_requests(requests, order_by))
+    predictions = predict_ratings(neighbors_for(split, ratings, strategy, **search))
+    return ev.metrics(ev.score(ev.align_predictions(predictions, target_actuals(split), missing="targets")))
+
+
+def user_similarity_from_profiles(profiles: DataFrame, ratings: DataFrame, strategy: str = "exhaustive",
+                                  **search) -> DataFrame:
+    """Neighbor search that starts from a profile table (as written by the first stage)."""
+    return neighbors_for(profile_ratings(profiles), ratings, strategy, **search)
