@@ -43,10 +43,21 @@ def parse_long(c: Column | str, pattern: str = SIGNED_INTEGER) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
-def parse_double(c: Column | str) -> Column:
-    """The field as a double when it is a decimal number; otherwise null."""
+# How Spark prints the IEEE special values of a double.
+SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
+
+
+def parse_double(c: Column | str, special: bool = False) -> Column:
+    """The field as a double when it is a decimal number; otherwise null.
+
+    ``special`` also accepts NaN and the infinities as Spark prints them, for reading
+    back text that this library wrote itself.
+    """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL), c.try_cast("double"))
+    ok = c.rlike(DECIMAL)
+    if special:
+        ok = ok | c.isin(*SPECIAL_DOUBLES)
+    return F.when(ok, c.try_cast("double"))
 
 
 def is_finite(c: Column | str) -> Column:

@@ -135,12 +135,15 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from stored neighbor lines.
 
     Malformed lines go to a quarantine table; one ``user:movie,prediction`` line per
-    prediction is written; returns the predictions as read back.
+    prediction is written (``NaN`` where the weights sum to 0). Returns the predictions
+    as computed once (checkpointed), keeping null predictions that text cannot carry.
     """
     out = new_run_dir(spark, "predict_ratings")
     neighbors, bad = L.parse_neighbor_lines(read_table(spark, data_dir, "neighbor_lines"))
     bad.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
-    return chain.run_predictions(spark, neighbors, out)
+    predictions = materialize(predict_from_neighbors(neighbors))
+    text.write_predictions(predictions, os.path.join(out, "predictions"))
+    return predictions
 
 
 def prediction_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:

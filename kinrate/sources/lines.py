@@ -42,7 +42,7 @@ def classify_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_fields")
 
 
-def classify_prediction_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def classify_prediction_lines(lines: DataFrame, value: str = "value", special: bool = False) -> DataFrame:
     """Parse ``user:movie,prediction`` lines.
 
     Surrounding white space is ignored. The key must hold exactly one colon, an ASCII
@@ -55,10 +55,14 @@ def classify_prediction_lines(lines: DataFrame, value: str = "value") -> DataFra
            .withColumn("_key", F.split(F.get(f, 0), ":"))
            .withColumn("user_id", parse_long(F.get(k, 0)))
            .withColumn("movie_id", F.get(k, 1))
-           .withColumn("prediction", parse_double(F.get(f, 1))))
+           .withColumn("prediction", parse_double(F.get(f, 1), special)))
     ok = ((F.size(f) >= 2) & (F.size(k) == 2) & F.col("user_id").isNotNull()
           & (F.length("movie_id") > 0) & F.col("prediction").isNotNull())
-    return out.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_fields", "_key")
+    out = out.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_fields", "_key")
+    if special:
+        # A NaN prediction is how a weightless (null) prediction was written.
+        out = out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
+    return out
 
 
 def classify_neighbor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -89,12 +93,15 @@ def _two_fields(value: str) -> tuple:
     return parts, F.get(parts, 0), F.get(parts, 1)
 
 
-def classify_error_partials(partials: DataFrame, value: str = "value") -> DataFrame:
-    """Parse ``count,sum_error`` partials: exactly two fields, an ASCII count and a decimal sum."""
+def classify_error_partials(partials: DataFrame, value: str = "value", special: bool = False) -> DataFrame:
+    """Parse ``count,sum_error`` partials: exactly two fields, an ASCII count and a decimal sum.
+
+    ``special`` also accepts a NaN or infinite sum, as a run with zero actual ratings writes it.
+    """
     parts, a, b = _two_fields(value)
     out = (partials
            .withColumn("n", parse_long(a, UNSIGNED_INTEGER))
-           .withColumn("sum_error", parse_double(b)))
+           .withColumn("sum_error", parse_double(b, special)))
     ok = (F.size(parts) == 2) & F.col("n").isNotNull() & F.col("sum_error").isNotNull()
     return out.withColumn("is_valid", F.coalesce(ok, F.lit(False)))
 

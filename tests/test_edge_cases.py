@@ -143,3 +143,37 @@ def test_request_order_survives_many_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = {u: [str(max(i for i in range(5000) if i % 7 == u))] for u in range(7)}
     assert latest == expected
+
+
+def test_zero_weight_prediction_is_null_and_prints_nan(spark, tmp_path):
+    from kinrate.operators.predict import predict_ratings
+    # Made-up neighbor edges whose similarities sum to zero for one key.
+    nb = spark.createDataFrame(
+        [(1, 2, 0.0, [("10", 4.0)]), (1, 3, 0.5, [("11", 3.0)])],
+        "user_id bigint, neighbor_id bigint, similarity double, "
+        "evidence array<struct<movie_id:string,rating:double>>")
+    preds = predict_ratings(nb)
+    got = {r.movie_id: r.prediction for r in preds.collect()}
+    assert got == {"10": None, "11": 3.0}
+    path = str(tmp_path / "p")
+    text.write_predictions(preds, path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ["1:10,NaN", "1:11,3.0"]
+
+
+def test_staged_scoring_carries_nan_and_infinite_sums(spark, tmp_path):
+    from kinrate.plans import chain
+    # Made-up keys: actual 0 with prediction 3 (infinite error) and actual 0 with no prediction (NaN).
+    preds = spark.createDataFrame([(1, "a", 3.0), (1, "c", 4.0)], "user_id bigint, movie_id string, prediction double")
+    actuals = spark.createDataFrame([(1, "a", 0.0), (1, "b", 0.0), (1, "c", 4.0)],
+                                    "user_id bigint, movie_id string, actual double")
+    m = chain.run_scores(spark, preds, actuals, str(tmp_path / "run"), parts=1).collect()[0]
+    assert m.n == 3 and math.isnan(m.mean_relative_error)
+    preds_only = preds.where("movie_id = 'a'")
+    m2 = chain.run_scores(spark, preds_only, actuals.where("movie_id = 'a'"), str(tmp_path / "run2")).collect()[0]
+    assert m2.mean_relative_error == math.inf
+
+
+def test_prediction_text_reads_nan_back_as_null(spark, tmp_path):
+    path = _write(tmp_path, "p.txt", "1:10,NaN\n1:11,2.5\n")
+    got = {r.movie_id: r.prediction for r in text.read_predictions(spark, path).collect()}
+    assert got == {"10": None, "11": 2.5}
