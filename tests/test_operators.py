@@ -42,7 +42,9 @@ def test_operator_level_estimates_match_jobs(spark, mid_dir):
 
 
 def test_neighbor_and_prediction_text_round_trip(spark, mid_dir, tmp_path):
-    neighbors = jobs._exhaustive(spark, mid_dir)
+    # Checkpointed, so the text is compared with the very values that were written
+    # (a recomputation may sum the weights in another order).
+    neighbors = jobs._exhaustive(spark, mid_dir).checkpoint()
     path = str(tmp_path / "neighbors")
     text.write_neighbors(neighbors, path)
     back = text.read_neighbors(spark, path)
@@ -53,7 +55,7 @@ def test_neighbor_and_prediction_text_round_trip(spark, mid_dir, tmp_path):
     if line is not None:
         fields = line.value.split(",")
         assert len(fields) >= 4 and all(":" in f for f in fields[3:])
-    preds = jobs._requested_predictions(spark, mid_dir, "exhaustive")
+    preds = jobs._requested_predictions(spark, mid_dir, "exhaustive").checkpoint()
     ppath = str(tmp_path / "predictions")
     text.write_predictions(preds, ppath)
     assert text.read_predictions(spark, ppath).exceptAll(preds).count() == 0

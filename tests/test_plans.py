@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from kinrate.plans import jobs
+from kinrate.operators import profiles as pf
+from kinrate.operators import similarity as sim
+from kinrate.plans import chain, jobs
+from kinrate.plans import inputs as I
 
-LAZY_JOBS = ["build_profiles", "user_similarity", "blocked_user_similarity", "loose_user_similarity",
-             "history_only_similarity", "predict_ratings", "estimate_error", "estimate_hits",
-             "strategy_comparison", "per_movie_error", "prediction_vote_counts", "movie_mean_baseline",
+LAZY_JOBS = ["loose_user_similarity", "history_only_similarity", "estimate_error_scored_only",
+             "estimate_hits_scored_only", "per_movie_error", "prediction_vote_counts", "movie_mean_baseline",
              "predict_unseen_requests", "top_movie_recommendations", "approx_similar_users",
-             "conflicting_ratings", "top_raters", "mutual_neighbors"]
+             "conflicting_ratings", "top_raters", "mutual_neighbors", "block_width_sweep",
+             "evaluate_recommender_history_only", "predictions_with_titles"]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -28,8 +31,22 @@ def test_no_pair_explosion_or_python(spark, small_dir, name):
         assert node not in plan, f"{name} plans a {node}"
 
 
+def _split(spark, d):
+    return pf.split_holdout(I.ratings(spark, d), pf.latest_requests(I.requests(spark, d)))
+
+
+def test_operator_plans_have_no_pair_explosion_or_python(spark, small_dir):
+    ratings, requests = I.ratings(spark, small_dir), I.requests(spark, small_dir)
+    split = _split(spark, small_dir)
+    for df in (pf.build_profiles(ratings, requests), sim.user_similarity(split, ratings),
+               sim.blocked_user_similarity(split, ratings), chain.evaluate_recommender(ratings, requests),
+               chain.evaluate_recommender(ratings, requests, "blocked")):
+        plan = _plan(spark, df)
+        assert not [node for node in FORBIDDEN if node in plan]
+
+
 def test_log_scan_reads_three_columns_and_pushes_the_filter(spark, small_dir):
-    plan = _plan(spark, jobs.user_similarity(spark, small_dir))
+    plan = _plan(spark, sim.user_similarity(_split(spark, small_dir), I.ratings(spark, small_dir)))
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "movie_ratings" in block]
     assert scans
     for block in scans:
@@ -38,6 +55,6 @@ def test_log_scan_reads_three_columns_and_pushes_the_filter(spark, small_dir):
 
 
 def test_blocked_search_joins_on_the_block(spark, small_dir):
-    plan = _plan(spark, jobs.blocked_user_similarity(spark, small_dir))
+    plan = _plan(spark, sim.blocked_user_similarity(_split(spark, small_dir), I.ratings(spark, small_dir)))
     joins = [b for b in plan.split("\n\n") if "HashJoin" in b.split("\n")[0] or "SortMergeJoin" in b.split("\n")[0]]
     assert any("block" in b for b in joins)
