@@ -223,7 +223,7 @@ FROM sc GROUP BY movie_id"""
 
 RELATIVE_ERROR_HISTOGRAM = _chain() + """
 SELECT CAST(CASE WHEN isnan(relative_error) THEN -1 WHEN isinf(relative_error) THEN 11
-            ELSE least(10, floor(relative_error * 10)) END AS INTEGER) AS bucket,
+            ELSE least(10, floor(relative_error * 10 + 1e-9)) END AS INTEGER) AS bucket,
        count(*) AS keys, count(*) FILTER (WHERE is_hit) AS hits
 FROM sc GROUP BY 1"""
 
