@@ -95,7 +95,8 @@ def top_raters(ratings: DataFrame, k: int = 20) -> DataFrame:
     total = ratings.agg(F.count("*").alias("total"))
     ranked = _ranked(top, *order)
     return (ranked.select("rank", "user_id", "ratings",
-                          (F.col("ratings") / total.scalar()).alias("share")))
+                          (F.col("ratings") / total.scalar()).alias("share"))
+            .orderBy("rank"))
 
 
 def popular_movies(ratings: DataFrame, titles: DataFrame, k: int = 20) -> DataFrame:
@@ -104,7 +105,8 @@ def popular_movies(ratings: DataFrame, titles: DataFrame, k: int = 20) -> DataFr
     order = (F.col("users").desc(), F.col("movie_id").asc())
     top = _ranked(per_movie.orderBy(*order).limit(k), *order)
     return (top.join(titles.select("movie_id", "title"), "movie_id", "left")
-            .select("rank", "movie_id", "users", "title"))
+            .select("rank", "movie_id", "users", "title")
+            .orderBy("rank"))
 
 
 def orphan_movies(log: DataFrame, titles: DataFrame) -> DataFrame:

@@ -242,7 +242,7 @@ def worst_predictions(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
             .limit(top))
     w = Window.orderBy(F.col("relative_error").desc(), "user_id", "movie_id")
     return best.select(F.row_number().over(w).alias("rank"), "user_id", "movie_id", "actual",
-                       "prediction", "relative_error")
+                       "prediction", "relative_error").orderBy("rank")
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
