@@ -24,9 +24,6 @@ from kinrate.operators import stats
 from kinrate.operators.predict import predict_ratings as predict_from_neighbors
 from kinrate.operators.predict import vote_statistics
 from kinrate.operators.similarity import all_pairs, blocked_sweep, neighbors_from_pairs
-from kinrate.operators.similarity import (
-    blocked_user_similarity as blocked_search,
-)
 from kinrate.operators.similarity import (
     user_similarity as exhaustive_search,
 )
