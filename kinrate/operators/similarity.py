@@ -90,9 +90,12 @@ def pair_distances(co: DataFrame, with_evidence: bool = True,
                  F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")))
     if not with_evidence:
         return sums
-    entries = (co.where(t).groupBy(*keys)
+    # Equal (movie, rating) entries of a pair are summed first, so a neighbor who rates
+    # the same movie over and over adds a weight, not list entries, until the final expansion.
+    entries = (co.where(t).groupBy(*keys, "movie_id", "neighbor_rating").agg(F.sum(w).alias("weight"))
+               .groupBy(*keys)
                .agg(F.collect_list(F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
-                                            w.alias("weight"))).alias("_ev")))
+                                            F.col("weight"))).alias("_ev")))
     evidence = F.array_sort(F.flatten(F.transform(
         "_ev", lambda e: F.array_repeat(F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")),
                                         e["weight"].cast("int")))))
