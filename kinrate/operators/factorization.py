@@ -2,26 +2,35 @@
 
 The model is trained on every rating except the held-out targets and predicts the
 target keys, which are then scored exactly like the neighbor chain. Spark's ALS needs
-integer ids, so users and movies are first given dense indexes by a distributed
-``zipWithIndex`` over their distinct ids (no id list passes through the driver).
+integer ids, so users and movies are first given dense indexes computed on the
+executors from partition positions (no id list passes through the driver).
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kinrate.session import checkpoint_root
+from kinrate.session import checkpoint_root, materialize
 
 
 def dense_index(values: DataFrame, column: str, index: str) -> DataFrame:
-    """(column, index): a dense 0-based int index over the distinct values of ``column``."""
-    distinct = values.select(column).distinct()
-    schema = T.StructType([distinct.schema[column], T.StructField(index, T.IntegerType(), False)])
-    rdd = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return values.sparkSession.createDataFrame(rdd, schema)
+    """(column, index): a dense 0-based int index over the distinct values of ``column``.
+
+    Each distinct value gets (partition, position in partition); the per-partition row
+    counts -- one row per partition -- give each partition's offset. The distinct values
+    are checkpointed first so that counting and numbering see the same rows.
+    """
+    distinct = materialize(values.select(column).distinct())
+    numbered = distinct.select(column, F.spark_partition_id().alias("_part"),
+                               F.monotonically_increasing_id().alias("_mid"))
+    # monotonically_increasing_id puts the partition id in the upper 31 bits.
+    numbered = numbered.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    counts = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return (numbered.join(offsets, "_part")
+            .select(column, (F.col("_offset") + F.col("_pos")).cast("int").alias(index)))
 
 
 def als_predictions(train: DataFrame, keys: DataFrame, rank: int = 10, max_iter: int = 10,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from kinrate.plans import jobs
 
 
@@ -39,3 +41,11 @@ def test_factor_model_beats_predicting_nothing(spark, mid_dir):
     # Predicting 0 gives relative error 1 for every key; the model must do far better.
     assert sum(r.relative_error for r in scored) / len(scored) < 0.5
     assert all(r.prediction is not None for r in scored)
+
+
+def test_dense_index_is_a_bijection_onto_0_to_n(spark):
+    from kinrate.operators.factorization import dense_index
+    df = spark.range(5000).select((F.col("id") % 1234).cast("string").alias("k")).repartition(7)
+    idx = dense_index(df, "k", "i").collect()
+    assert sorted(r.i for r in idx) == list(range(1234))
+    assert len({r.k for r in idx}) == 1234
