@@ -30,8 +30,8 @@ def strip_ws(c: Column | str) -> Column:
 def split_fields(c: Column | str, sep: str = ",") -> Column:
     """Split on ``sep``, drop empty trailing fields, then trim each field.
 
-    Dropping trailing empty fields before trimming mirrors how line-based readers split
-    their records, so ``a,b,c,`` has three fields but ``a,b,c, `` has four.
+    Empty trailing fields do not count (the line format allows trailing commas), and
+    they are dropped before trimming, so ``a,b,c,`` has three fields but ``a,b,c, `` four.
     """
     body = F.regexp_replace(_col(c), f"[{sep}]+$", "")
     return F.transform(F.split(body, f"[{sep}]"), strip_ws)

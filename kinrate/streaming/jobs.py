@@ -8,7 +8,7 @@ Each job has two layers:
   from it, without losing or repeating rows (outputs are per-batch and idempotent).
 * ``stream_*(spark, data_dir)`` reads a dataset table as a file stream, runs it until
   everything available is processed (``availableNow``), and returns the final state
-  read back from the stored tables -- the result the contract of the job fixes.
+  read back from the stored tables -- the job's final result.
 
 Stateful jobs use Spark's own streaming aggregation (state store, update mode) and
 upsert the changed keys of every micro-batch into an :class:`UpsertTable`.
