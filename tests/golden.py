@@ -1,4 +1,4 @@
-"""A hand-worked case small enough to check every stage by hand.
+"""A hand-worked case, made up for the tests, small enough to check every stage by hand.
 
 With the default block width (264,943), users 1, 2 and 264943 are in block 0, users
 264944 and 300000 in block 1, and user 2400000 in block 9 (whose next block is 0).
