@@ -90,3 +90,43 @@ def test_daily_counts_finalize_days_once_the_stream_passes_them(spark, mid_dir,
     assert closed and all(totals[d] == n for d, n in closed.items())
     last_mark = df.agg(F.max("loaded_at")).collect()[0][0]
     assert len(closed) >= 0.9 * len(totals) and last_mark is not None
+
+
+def test_latest_requests_ignore_older_lines_arriving_later(spark, mid_dir, tmp_path):
+    from kinrate.schemas import RATING_REQUESTS
+    from kinrate.streaming.store import UpsertTable
+    arrive = str(tmp_path / "arrive")
+    out = str(tmp_path / "out")
+    req = spark.read.parquet(os.path.join(mid_dir, "rating_requests.parquet"))
+    # Newer lines arrive first, older lines in a later micro-batch.
+    req.where("line_no > 6").coalesce(1).write.parquet(os.path.join(arrive, "part-0"))
+    req.where("line_no <= 6").coalesce(1).write.parquet(os.path.join(arrive, "part-1"))
+    stream = (spark.readStream.schema(RATING_REQUESTS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(arrive))
+    sj.start_latest_requests(stream, out).awaitTermination()
+    got = {r.user_id: (r.line_no, r.movie_ids)
+           for r in UpsertTable(os.path.join(out, "requests"), ["user_id"]).read(spark).collect()}
+    latest = {}
+    for r in req.collect():
+        if r.user_id not in latest or r.line_no > latest[r.user_id][0]:
+            latest[r.user_id] = (r.line_no, sorted(set(r.movie_ids)))
+    assert got == latest
+
+
+def test_scoring_across_batches_keeps_running_metrics(spark, mid_dir, tmp_path):
+    from kinrate.operators.profiles import target_actuals
+    from kinrate.plans import inputs as I
+    from kinrate.schemas import PREDICTION_LINES
+    arrive = str(tmp_path / "arrive")
+    out = str(tmp_path / "out")
+    rest = _arrive(spark, mid_dir, "prediction_lines", arrive, "shard", 5)
+    rest()
+    stream = (spark.readStream.schema(PREDICTION_LINES).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(arrive))
+    actuals = target_actuals(I.holdout_split(spark, mid_dir))
+    sj.start_score_prediction_lines(stream, actuals, out).awaitTermination()
+    per_batch = spark.read.parquet(os.path.join(out, "metrics")).orderBy("batch_id").collect()
+    assert len(per_batch) >= 2, "one running-metrics row per micro-batch"
+    final = jobs.score_prediction_lines(spark, mid_dir).collect()[0]
+    last = per_batch[-1]
+    assert (last.n, last.correct, last.wrong) == (final.n, final.correct, final.wrong)
