@@ -746,3 +746,11 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("user_id", "movie_id")
             .agg(F.max_by("rating", order).alias("rating"), F.max("loaded_at").alias("loaded_at"),
                  F.count("*").alias("n_rows")))
+
+
+def evaluate_recommender_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exhaustive chain over the deduplicated log (one current rating per user and
+    movie, as in latest_ratings): n, mean relative error, correct, wrong -- to show how
+    much repeated rows and re-ratings move the metrics."""
+    current = latest_ratings(spark, data_dir).select("user_id", "movie_id", "rating")
+    return chain.evaluate_recommender(current, I.requests(spark, data_dir))

@@ -484,6 +484,12 @@ SELECT user_id, movie_id,
        max(loaded_at) AS loaded_at, count(*) AS n_rows
 FROM movie_ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id"""
 
+EVALUATE_RECOMMENDER_DEDUPLICATED = _chain().replace(
+    "r AS (SELECT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL)",
+    "r AS (SELECT user_id, movie_id, arg_max(rating, (loaded_at, coalesce(epoch_us(rated_at), "
+    "-9223372036854775807), rating)) AS rating FROM movie_ratings WHERE rating IS NOT NULL "
+    "GROUP BY user_id, movie_id)", 1) + _METRICS
+
 # Queries whose result is all scalar columns, by job name.
 SCALAR = {
     "predict_ratings": PREDICT_RATINGS,
@@ -541,6 +547,7 @@ SCALAR = {
     "top_movie_recommendations": TOP_MOVIE_RECOMMENDATIONS,
     "evaluate_recommender_loose": EVALUATE_RECOMMENDER_LOOSE,
     "latest_ratings": LATEST_RATINGS,
+    "evaluate_recommender_deduplicated": EVALUATE_RECOMMENDER_DEDUPLICATED,
 }
 
 # Queries with array columns; compared after sorting the arrays' entries.
