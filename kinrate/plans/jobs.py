@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
-from kinrate.functions.scoring import TIE_GUARD, mean_or_nan
+from kinrate.functions.scoring import TIE_GUARD, is_hit, mean_or_nan
 from kinrate.operators import approx, factorization, graph, recommend
 from kinrate.operators import evaluate as ev
 from kinrate.operators import profiles as pf
@@ -244,7 +244,6 @@ def worst_predictions(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exhaustive-chain hit counts at several tolerances, from one aggregate."""
-    from kinrate.functions.scoring import is_hit
     scored = _target_scores(spark, data_dir)
     counts = scored.agg(F.count("*").alias("n"), *[
         F.count_if(is_hit("prediction", "actual", t)).alias(f"c{i}") for i, t in enumerate(SWEEP_TOLERANCES)])
