@@ -61,3 +61,23 @@ def test_neighbor_and_prediction_text_round_trip(spark, mid_dir, tmp_path):
     assert text.read_predictions(spark, ppath).exceptAll(preds).count() == 0
     assert all(":" in r.value.split(",")[0] for r in spark.read.text(ppath).collect())
     assert os.path.isdir(ppath)
+
+
+def test_evidence_scores_and_scoring_steps_on_the_golden_case(spark, tmp_path):
+    from tests import golden
+    paths, req = golden.write_inputs(tmp_path)
+    ratings = text.read_ratings(spark, paths)
+    split = pf.split_holdout(ratings, pf.latest_requests(text.read_requests(spark, req), "position"))
+    co = sim.co_ratings(split, ratings)
+    evidence = {(r.user_id, r.neighbor_id): [(e.movie_id, e.rating) for e in r.evidence]
+                for r in sim.neighbor_evidence(co).collect()}
+    assert evidence[(1, 2)] == [("10", 5.0)]
+    assert (1, 264943) not in evidence  # shares only history movies
+    scored = sim.similarity_scores(sim.pair_distances(co, with_evidence=False))
+    sims = {(r.user_id, r.neighbor_id): r.similarity for r in scored.collect()}
+    assert math.isclose(sims[(1, 264943)], 1 / 2) and math.isclose(sims[(2400000, 264943)], 1 / 6)
+    aligned = spark.createDataFrame([(1, "a", 2.5, 4.0), (1, "b", 0.0, 1.0)],
+                                    "user_id bigint, movie_id string, prediction double, actual double")
+    rows = {r.movie_id: r for r in ev.tolerance_hits(ev.relative_errors(aligned)).collect()}
+    assert rows["a"].rounded == 3 and rows["a"].is_hit and math.isclose(rows["a"].relative_error, 0.375)
+    assert rows["b"].rounded == 0 and rows["b"].is_hit and rows["b"].relative_error == 1.0
