@@ -753,3 +753,25 @@ def evaluate_recommender_deduplicated(spark: SparkSession, data_dir: str) -> Dat
     much repeated rows and re-ratings move the metrics."""
     current = latest_ratings(spark, data_dir).select("user_id", "movie_id", "rating")
     return chain.evaluate_recommender(current, I.requests(spark, data_dir))
+
+
+def neighbor_lines_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit stored neighbor lines against the exhaustive neighbors recomputed from the log.
+
+    One row per (user, neighbor) on either side: stored_lines (valid stored lines for the
+    pair), stored_similarity (their largest similarity), recomputed_similarity, and status
+    'both', 'stored_only' or 'recomputed_only'. Only users that have stored lines are
+    compared, so the recomputation is limited to them.
+    """
+    stored_edges, _ = L.parse_neighbor_lines(read_table(spark, data_dir, "neighbor_lines"))
+    stored = (stored_edges.groupBy("user_id", "neighbor_id")
+              .agg(F.count("*").alias("stored_lines"), F.max("similarity").alias("stored_similarity")))
+    audited = stored.select("user_id").distinct()
+    recomputed = (_exhaustive(spark, data_dir).join(audited, "user_id", "left_semi")
+                  .select("user_id", "neighbor_id", F.col("similarity").alias("recomputed_similarity")))
+    status = (F.when(F.col("stored_lines").isNull(), F.lit("recomputed_only"))
+              .when(F.col("recomputed_similarity").isNull(), F.lit("stored_only"))
+              .otherwise(F.lit("both")))
+    return (stored.join(recomputed, ["user_id", "neighbor_id"], "full")
+            .select("user_id", "neighbor_id", F.coalesce("stored_lines", F.lit(0)).alias("stored_lines"),
+                    "stored_similarity", "recomputed_similarity", status.alias("status")))

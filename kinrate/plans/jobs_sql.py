@@ -490,6 +490,17 @@ EVALUATE_RECOMMENDER_DEDUPLICATED = _chain().replace(
     "-9223372036854775807), rating)) AS rating FROM movie_ratings WHERE rating IS NOT NULL "
     "GROUP BY user_id, movie_id)", 1) + _METRICS
 
+NEIGHBOR_LINES_AGREEMENT = ("WITH " + _NEIGHBOR_LINES + "," + _BASE + _search("exhaustive") + """,
+st AS (SELECT user_id, neighbor_id, count(*) AS stored_lines, max(similarity) AS stored_similarity
+       FROM nlv GROUP BY user_id, neighbor_id),
+rc AS (SELECT user_id, neighbor_id, similarity AS recomputed_similarity FROM nb
+       WHERE user_id IN (SELECT user_id FROM st))
+SELECT coalesce(st.user_id, rc.user_id) AS user_id, coalesce(st.neighbor_id, rc.neighbor_id) AS neighbor_id,
+       coalesce(st.stored_lines, 0) AS stored_lines, st.stored_similarity, rc.recomputed_similarity,
+       CASE WHEN st.stored_lines IS NULL THEN 'recomputed_only'
+            WHEN rc.recomputed_similarity IS NULL THEN 'stored_only' ELSE 'both' END AS status
+FROM st FULL OUTER JOIN rc ON st.user_id = rc.user_id AND st.neighbor_id = rc.neighbor_id""")
+
 # Queries whose result is all scalar columns, by job name.
 SCALAR = {
     "predict_ratings": PREDICT_RATINGS,
@@ -548,6 +559,7 @@ SCALAR = {
     "evaluate_recommender_loose": EVALUATE_RECOMMENDER_LOOSE,
     "latest_ratings": LATEST_RATINGS,
     "evaluate_recommender_deduplicated": EVALUATE_RECOMMENDER_DEDUPLICATED,
+    "neighbor_lines_agreement": NEIGHBOR_LINES_AGREEMENT,
 }
 
 # Queries with array columns; compared after sorting the arrays' entries.
