@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrate.llm.text import lower_ascii
+from kinrate.llm.text import join_groups, lower_ascii
 from kinrate.session import materialize
 from kinrate.sources.tables import read_table
 
 BLOCK_BITS = 32768  # what one bitmap of Spark's bitmap functions holds
 FILTER_BLOCKS = 4096  # 16 MiB in all
-SALTS = 16
 
 
 def _probes(key: Column, blocks: int) -> tuple[Column, list[Column]]:
@@ -63,11 +62,9 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tested = with_maybe_repeated(hashed, repeated_bits(hashed, blocks), blocks)
     alone = tested.where(~F.col("maybe")).select("id", F.col("id").alias("keep_id"),
                                                  F.lit(1).cast("long").alias("group_size"), "sha")
-    again = tested.where("maybe").select("id", "sha", F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"))
-    # One row per group meets all its copies; salts spread the copies of a very large group.
-    groups = (again.groupBy("sha").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))))
-    return (alone.unionByName(again.join(groups, ["sha", "salt"]).drop("salt"))
+    again = tested.where("maybe").select("id", "sha")
+    groups = again.groupBy("sha").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return (alone.unionByName(join_groups(again, groups, ["sha"], spread="id"))
             .select(F.col("id").alias(id_col), "keep_id", "group_size",
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256")))
 

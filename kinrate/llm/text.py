@@ -28,3 +28,24 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, name), "rb") as f:
         return f.read()
+
+
+SALTS = 16
+MAX_BROADCAST_IDS = 2_000_000  # 16 MB of 64-bit ids
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str) -> DataFrame:
+    """Give each row the columns of its group, where one group may hold a large share of the rows.
+
+    ``groups`` has a row per group. It is repeated once per salt, and the rows of a group are
+    spread over the salts by a hash of their ``spread`` column.
+    """
+    salted = groups.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
+    return (rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+            .join(salted, [*keys, "_salt"]).drop("_salt"))
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for broadcast if they are few enough; otherwise Spark shuffles the join."""
+    few = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
+    return F.broadcast(ids) if few else ids
