@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.llm.hashing import mix, shingle_set
-from kinrate.llm.text import join_groups, small_side, texts_by_id
+from kinrate.llm.text import join_groups, small_side, texts_by_id, written
 from kinrate.operators.graph import connected_components
-from kinrate.session import materialize
 from kinrate.sources.tables import read_table
 
 COUNTERS = 1 << 17  # counts of n-grams by hash; only their order of rarity rests on them
@@ -53,22 +52,29 @@ def _class_key(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _classes(rows: DataFrame, size: int) -> DataFrame:
-    """Per document: id, n and class (a, b); and, with a null n, counts of n-grams per counter."""
+    """Per document: id, n, class (a, b) and how many n-grams lie in each part of the hash range.
+
+    Rows with a null n hold counts of n-grams: b of them at counter a.
+    """
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             sets = [shingle_set(t, size) for t in batch.column("text").to_pylist()]
             keys = [_class_key(s) for s in sets]
             if sets:
-                counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                counters = (np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64)
+                counts += np.bincount(counters, minlength=COUNTERS)
+            parts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=PARTS) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                "a": pa.array([k[0] for k in keys], pa.int64()), "b": pa.array([k[1] for k in keys], pa.int64())})
+                "a": pa.array([k[0] for k in keys], pa.int64()), "b": pa.array([k[1] for k in keys], pa.int64()),
+                "parts": pa.array(parts, pa.list_(pa.int32()))})
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_pydict({"id": none, "n": none, "a": used, "b": counts[used]})
+        yield pa.RecordBatch.from_pydict({"id": none, "n": none, "a": used, "b": counts[used],
+                                              "parts": pa.nulls(len(used), pa.list_(pa.int32()))})
 
-    return rows.mapInArrow(classify, "id long, n long, a long, b long")
+    return rows.mapInArrow(classify, "id long, n long, a long, b long, parts array<int>")
 
 
 def _prefixes(rows: DataFrame, rarity: np.ndarray, like: Similarity) -> DataFrame:
@@ -94,18 +100,16 @@ def _prefixes(rows: DataFrame, rarity: np.ndarray, like: Similarity) -> DataFram
 
 
 def _sets(rows: DataFrame, size: int) -> DataFrame:
-    """The whole sets of some documents: class (a, b), grams, and how many lie in each sixteenth."""
+    """The whole sets of some documents: class (a, b) and grams."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 grams = shingle_set(text, size)
                 key = _class_key(grams)
-                parts = np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=PARTS)
-                yield pa.RecordBatch.from_pydict({
-                    "a": [key[0]], "b": [key[1]], "grams": pa.array([grams.view(np.int64)], pa.list_(pa.int64())),
-                    "parts": pa.array([parts], pa.list_(pa.int64()))})
+                yield pa.RecordBatch.from_pydict({"a": [key[0]], "b": [key[1]],
+                                                  "grams": pa.array([grams.view(np.int64)], pa.list_(pa.int64()))})
 
-    return rows.mapInArrow(whole, "a long, b long, grams array<long>, parts array<long>")
+    return rows.mapInArrow(whole, "a long, b long, grams array<long>")
 
 
 def _room(like: Similarity) -> Column:
@@ -115,20 +119,29 @@ def _room(like: Similarity) -> Column:
             & (F.least(nx - F.col("x.place"), ny - F.col("y.place")) >= like.least_overlap(nx + ny)))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """Which of the pairs of classes (xa, xb, ya, yb) link, compared once each."""
-    def side(s: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("a").alias(f"{s}a"), F.col("b").alias(f"{s}b"), *[F.col(c).alias(s + c) for c in columns])
+def _side(table: DataFrame, side: str) -> DataFrame:
+    return table.toDF(*[side + c for c in table.columns])
 
-    bound = F.aggregate(F.zip_with("xparts", "yparts", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda t, v: t + v)
-    total = F.aggregate("xparts", F.lit(0).cast("long"), lambda t, v: t + v) \
-        + F.aggregate("yparts", F.lit(0).cast("long"), lambda t, v: t + v)
-    near = (pairs.distinct().join(side("x", "parts"), ["xa", "xb"]).join(side("y", "parts"), ["ya", "yb"])
-            .where(bound >= like.least_overlap(total)).select("xa", "xb", "ya", "yb"))
+
+def _links(pairs: DataFrame, rows: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
+    """Which of the pairs of classes (xa, xb, ya, yb) link, as links between documents (src, dst).
+
+    Each pair is compared once. Only texts that the suffix filter leaves are read for their sets.
+    """
+    def total(parts: Column) -> Column:
+        return F.aggregate(parts, F.lit(0), lambda t, v: t + v)
+
+    bound = total(F.zip_with("xparts", "yparts", lambda x, y: F.least(x, y)))
+    near = written(pairs.distinct().join(_side(classes, "x"), ["xa", "xb"]).join(_side(classes, "y"), ["ya", "yb"])
+                   .where(bound >= like.least_overlap(total(F.col("xparts")) + total(F.col("yparts"))))
+                   .select("xa", "xb", "ya", "yb", "xid", "yid"), "near-pairs")
+    wanted = near.select(F.col("xid").alias("id")).union(near.select("yid")).distinct()
+    sets = written(_sets(rows.join(small_side(wanted), "id", "left_semi"), like.size).dropDuplicates(["a", "b"]),
+                   "near-sets")
     shared = F.size(F.array_intersect("xgrams", "ygrams"))
-    return (near.join(side("x", "grams"), ["xa", "xb"]).join(side("y", "grams"), ["ya", "yb"])
-            .where(shared * 100 >= (F.size("xgrams") + F.size("ygrams") - shared) * like.percent)
-            .select("xa", "xb", "ya", "yb"))
+    return written(near.join(_side(sets, "x"), ["xa", "xb"]).join(_side(sets, "y"), ["ya", "yb"])
+                   .where(shared * 100 >= (F.size("xgrams") + F.size("ygrams") - shared) * like.percent)
+                   .select(F.col("xid").alias("src"), F.col("yid").alias("dst")), "near-links")
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id",
@@ -141,33 +154,29 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_
     a row; other columns are ignored.
     """
     rows = texts_by_id(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
-    made = materialize(_classes(rows, like.size))
+    made = written(_classes(rows, like.size), "near-classes")
     known = made.where("n IS NOT NULL")
     rarity = np.zeros(COUNTERS, dtype=np.int64)
     for r in made.where("n IS NULL").groupBy("a").agg(F.sum("b").alias("b")).collect():
         rarity[r["a"]] = r["b"]
-    classes = materialize(known.where("n > 0").groupBy("a", "b").agg(F.min("id").alias("id")))
+    classes = written(known.where("n > 0 AND id IS NOT NULL").groupBy("a", "b")
+                      .agg(F.min("id").alias("id"), F.first("parts").alias("parts")), "near-classes")
 
-    # Both the counts and the members below read the n-grams from one shuffle.
-    prefixes = _prefixes(rows, rarity, like).repartition("gram")
+    prefixes = written(_prefixes(rows, rarity, like), "near-prefixes")
     shared = prefixes.groupBy("gram").agg(
         (F.min("a") != F.max("a")).alias("x"), (F.min("b") != F.max("b")).alias("y")).where("x OR y").select("gram")
-    members = materialize(prefixes.join(shared.hint("shuffle_hash"), "gram", "left_semi").distinct())
+    members = written(prefixes.join(shared, "gram", "left_semi").distinct(), "near-members")
 
     # First round: every member against the pivot of its n-gram.
     pivots = members.groupBy("gram").agg(F.min(F.struct("place", "n", "a", "b")).alias("p")).select("gram", "p.*")
-    pairs = materialize(join_groups(members.select("gram", F.struct("a", "b", "n", "place").alias("x"), "a"),
-                                    pivots.select("gram", F.struct("a", "b", "n", "place").alias("y")), ["gram"], "a")
-                        .where((F.struct("x.a", "x.b") != F.struct("y.a", "y.b")) & _room(like))
-                        .select(F.col("x.a").alias("xa"), F.col("x.b").alias("xb"), F.col("y.a").alias("ya"),
-                                F.col("y.b").alias("yb")).distinct())
-    wanted = members.select("a", "b").distinct().join(classes, ["a", "b"]).select("id").distinct()
-    sets = materialize(_sets(rows.join(small_side(wanted), "id", "left_semi"), like.size).dropDuplicates(["a", "b"]))
-    links = materialize(_with_ids(_links(pairs, sets, like), classes))
+    pairs = (join_groups(members.select("gram", F.struct("a", "b", "n", "place").alias("x")),
+                         pivots.select("gram", F.struct("a", "b", "n", "place").alias("y")), ["gram"], "x")
+             .where((F.struct("x.a", "x.b") != F.struct("y.a", "y.b")) & _room(like)))
+    links = _links(_ends(pairs), rows, classes, like)
     labels = connected_components(links)
 
     # Second round: members that are not in the pivot's component against the others.
-    labelled = (members.join(classes, ["a", "b"]).join(labels.withColumnRenamed("vertex", "id"), "id", "left")
+    labelled = (members.join(classes.drop("parts"), ["a", "b"]).join(labels.withColumnRenamed("vertex", "id"), "id", "left")
                 .select("gram", "a", "b", "n", "place", F.coalesce("component", "id").alias("component")))
     about = labelled.groupBy("gram").agg(
         F.min(F.struct("place", "n", "a", "b", "component")).alias("p"), F.min("n").alias("least"),
@@ -178,30 +187,26 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_
                  F.col("n") + F.greatest("least", F.ceil(F.col("n") * like.percent / 100 - 1e-9))))
              .withColumn("apart", F.col("component") != F.col("p.component"))
              .withColumn("pivot", (F.col("a") == F.col("p.a")) & (F.col("b") == F.col("p.b"))).drop("p", "least"))
-    mixed = materialize(mixed)
+    mixed = written(mixed, "near-apart")
     x, y = mixed.where("apart").alias("x"), mixed.where("NOT pivot").alias("y")
-    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                   & (~F.col("y.apart") | (F.col("x.component") < F.col("y.component"))) & _room(like))
-            .select(F.col("x.a").alias("xa"), F.col("x.b").alias("xb"), F.col("y.a").alias("ya"), F.col("y.b").alias("yb")))
-    more = materialize(_with_ids(_links(rest, sets, like), classes))
+    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                  & (~F.col("y.apart") | (F.col("x.component") < F.col("y.component"))) & _room(like))
+    more = _links(_ends(rest), rows, classes, like)
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
-    groups = (classes.withColumnRenamed("id", "vertex").join(labels, "vertex", "left")
+    groups = (classes.select("a", "b", F.col("id").alias("vertex")).join(labels, "vertex", "left")
               .select("a", "b", F.coalesce("component", "vertex").alias("component_id")))
-    linked = join_groups(known.where("n > 0"), groups, ["a", "b"], "id")
-    alone = known.where("n = 0").withColumn("component_id", F.col("id"))
+    linked = join_groups(known.where("n > 0 AND id IS NOT NULL"), groups, ["a", "b"], "id")
+    alone = known.where("n = 0 OR id IS NULL").withColumn("component_id", F.col("id"))
     return (linked.unionByName(alone, allowMissingColumns=True)
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")))
+                    "component_id"))
 
 
-def _with_ids(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links between classes as links (src, dst) between the classes' smallest documents."""
-    known = classes.where("id IS NOT NULL")
-    return (links.join(known.select(F.col("a").alias("xa"), F.col("b").alias("xb"), F.col("id").alias("src")), ["xa", "xb"])
-            .join(known.select(F.col("a").alias("ya"), F.col("b").alias("yb"), F.col("id").alias("dst")), ["ya", "yb"])
-            .select("src", "dst"))
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The classes of the two sides x and y of each pair."""
+    return pairs.select(*[F.col(f"{side}.{c}").alias(side + c) for side in "xy" for c in "ab"])
 
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,7 +215,7 @@ def drop_near_duplicates(docs: DataFrame, like: Similarity, id_col: str = "doc_i
     Rows without an id stay. Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, like, id_col, text_col)
-    dropped = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
+    dropped = written(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-dropped")
     return docs.join(small_side(dropped), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

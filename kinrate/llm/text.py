@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrate.session import new_run_dir
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -34,7 +36,8 @@ SALTS = 16
 MAX_BROADCAST_IDS = 2_000_000  # 16 MB of 64-bit ids
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str,
+                how: str = "inner") -> DataFrame:
     """Give each row the columns of its group, where one group may hold a large share of the rows.
 
     ``groups`` has a row per group. It is repeated once per salt, and the rows of a group are
@@ -42,10 +45,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str
     """
     salted = groups.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
     return (rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-            .join(salted, [*keys, "_salt"]).drop("_salt"))
+            .join(salted, [*keys, "_salt"], how).drop("_salt"))
 
 
 def small_side(ids: DataFrame) -> DataFrame:
     """``ids`` marked for broadcast if they are few enough; otherwise Spark shuffles the join."""
     few = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
     return F.broadcast(ids) if few else ids
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of the session's shared folder and read it back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
