@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("data_dir", help="folder of the dataset's Parquet tables")
     run.add_argument("out_dir", help="output folder (must not exist)")
+    run.add_argument("--run-dir", help="folder that a restartable job keeps its progress in; name it again to resume")
     args = parser.parse_args(argv)
     table = available()
     if args.command == "list":
@@ -39,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:40s} {doc[0] if doc else ''}")
         return
     spark = build_session()
-    table[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
+    more = {"run_dir": args.run_dir} if args.run_dir else {}
+    table[args.job](spark, args.data_dir, **more).write.mode("errorifexists").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

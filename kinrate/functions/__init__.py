@@ -1,34 +1 @@
 """Column expressions shared by kinrate's operators."""
-
-from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
-from kinrate.functions.parsing import (
-    DECIMAL,
-    SIGNED_INTEGER,
-    UNSIGNED_INTEGER,
-    format_rating,
-    is_finite,
-    pairs_text,
-    parse_double,
-    parse_long,
-    parse_pairs,
-    split_fields,
-    strip_ws,
-)
-from kinrate.functions.scoring import (
-    TIE_GUARD,
-    is_hit,
-    mean_or_nan,
-    ratio_or_nan,
-    ratio_or_null,
-    relative_error,
-    round_half_up,
-    similarity_from_distance,
-)
-
-__all__ = [
-    "BLOCK_COUNT", "BLOCK_WIDTH", "shifted_block", "user_block",
-    "DECIMAL", "SIGNED_INTEGER", "UNSIGNED_INTEGER", "format_rating", "is_finite", "pairs_text",
-    "parse_double", "parse_long", "parse_pairs", "split_fields", "strip_ws",
-    "TIE_GUARD", "is_hit", "mean_or_nan", "ratio_or_nan", "ratio_or_null", "relative_error", "round_half_up",
-    "similarity_from_distance",
-]

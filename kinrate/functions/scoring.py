@@ -14,7 +14,7 @@ INF = float("inf")
 
 # Added before flooring so that a prediction landing on an exact half rounds up no matter
 # in which order its weighted sum was accumulated.
-TIE_GUARD = 1e-9
+TIE_GUARD = 1e-12
 
 
 def _col(c: Column | str) -> Column:

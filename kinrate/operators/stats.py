@@ -120,15 +120,15 @@ def orphan_movies(log: DataFrame, titles: DataFrame) -> DataFrame:
 def request_diagnostics(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per request line: whether it is the user's effective line and how many movies it targets.
 
-    Membership in the log is tested with semi joins from the (small) request side, so
-    the log is streamed, never deduplicated.
+    The log is first cut down to the requested users' distinct (user, movie) keys, so that a
+    popular movie or a busy user does not gather in one task of the joins that follow.
     """
     last = requests.groupBy("user_id").agg(F.max("line_no").alias("last_line"))
-    raters = (requests.select("user_id").distinct()
-              .join(ratings.select("user_id"), "user_id", "left_semi")
-              .withColumn("has", F.lit(True)))
+    rated = (ratings.select("user_id", "movie_id").join(requests.select("user_id").distinct(), "user_id")
+             .distinct())
+    raters = rated.select("user_id").distinct().withColumn("has", F.lit(True))
     items = (requests.select("line_no", "user_id", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
-             .join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
+             .join(rated, ["user_id", "movie_id"])
              .groupBy("line_no").agg(F.count("*").cast("int").alias("n_rated")))
     is_latest = F.col("line_no") == F.col("last_line")
     return (requests.join(last, "user_id").join(items, "line_no", "left").join(raters, "user_id", "left")

@@ -619,7 +619,7 @@ def popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrated_catalog_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows with no non-null rating."""
     return (I.titles(spark, data_dir)
-            .join(I.ratings(spark, data_dir).select("movie_id"), "movie_id", "left_anti")
+            .join(I.ratings(spark, data_dir).select("movie_id").distinct(), "movie_id", "left_anti")
             .select("movie_id", "title", "release_year"))
 
 
@@ -653,16 +653,16 @@ def similar_user_groups(spark: SparkSession, data_dir: str, min_similarity: floa
 
 # ------------------------------------------------------------------ restartable searches
 
-def multi_pass_blocked_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_pass_blocked_similarity(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Blocked search over shifts 1..9, each pass committed before the next."""
-    out = new_run_dir(spark, "multi_pass_blocked_similarity")
+    out = run_dir or new_run_dir(spark, "multi_pass_blocked_similarity")
     return resumable.multi_pass_blocked_similarity(spark, I.ratings(spark, data_dir),
                                                    I.requests(spark, data_dir), out)
 
 
-def batched_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def batched_user_similarity(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Exhaustive search committed in groups of requested users; equals user_similarity."""
-    out = new_run_dir(spark, "batched_user_similarity")
+    out = run_dir or new_run_dir(spark, "batched_user_similarity")
     return resumable.batched_user_similarity(spark, I.ratings(spark, data_dir), I.requests(spark, data_dir), out)
 
 

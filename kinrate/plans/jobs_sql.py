@@ -62,7 +62,7 @@ preds{sfx} AS (
 
 _ERR = ("CASE WHEN actual <> 0 THEN abs(prediction - actual) / actual "
         "WHEN prediction = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END")
-_HIT = "(abs(floor(prediction + 0.5 + 1e-9) - actual) <= 1)"
+_HIT = "(abs(floor(prediction + 0.5 + 1e-12) - actual) <= 1)"
 
 _TARGET_SCORES = f""",
 scored AS (
@@ -223,7 +223,7 @@ FROM sc GROUP BY movie_id"""
 
 RELATIVE_ERROR_HISTOGRAM = _chain() + """
 SELECT CAST(CASE WHEN isnan(relative_error) THEN -1 WHEN isinf(relative_error) THEN 11
-            ELSE least(10, floor(relative_error * 10 + 1e-9)) END AS INTEGER) AS bucket,
+            ELSE least(10, floor(relative_error * 10 + 1e-12)) END AS INTEGER) AS bucket,
        count(*) AS keys, count(*) FILTER (WHERE is_hit) AS hits
 FROM sc GROUP BY 1"""
 
@@ -236,8 +236,8 @@ ORDER BY relative_error DESC, user_id, movie_id LIMIT 100"""
 TOLERANCE_SWEEP = _chain() + """,
 t(tolerance) AS (VALUES (0.0::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE), (2.0::DOUBLE))
 SELECT t.tolerance,
-       count(*) FILTER (WHERE abs(floor(prediction + 0.5 + 1e-9) - actual) <= t.tolerance) AS correct,
-       count(*) FILTER (WHERE abs(floor(prediction + 0.5 + 1e-9) - actual) > t.tolerance) AS wrong
+       count(*) FILTER (WHERE abs(floor(prediction + 0.5 + 1e-12) - actual) <= t.tolerance) AS correct,
+       count(*) FILTER (WHERE abs(floor(prediction + 0.5 + 1e-12) - actual) > t.tolerance) AS wrong
 FROM t CROSS JOIN sc GROUP BY t.tolerance"""
 
 

@@ -37,12 +37,14 @@ LATE_AFTER_SECONDS = 48 * 3600
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A dataset table read as a file stream (new files in the folder arrive as new data)."""
-    reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A dataset table read as a file stream (new files of the table arrive as new data).
+
+    The path is written as a pattern, which takes a single file and a folder of files alike.
+    """
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{name}.parque[t]"))
 
 
 def _start(stream: DataFrame, out_dir: str, handle, mode: str = "append",
@@ -72,9 +74,9 @@ def start_load_rating_lines(source: DataFrame, out_dir: str, **kw) -> StreamingQ
     return _start(source, out_dir, handle, **kw)
 
 
-def stream_load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_rating_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw rating lines parsed as they arrive; final typed table."""
-    out = new_run_dir(spark, "stream_load_rating_lines")
+    out = run_dir or new_run_dir(spark, "stream_load_rating_lines")
     _run(start_load_rating_lines(table_stream(spark, data_dir, "rating_lines"), out))
     schema = T.StructType([T.StructField(c, t) for c, t in
                            [("line_id", T.LongType()), ("shard", T.IntegerType()), ("user_id", T.LongType()),
@@ -98,9 +100,9 @@ def start_movie_rating_counts(source: DataFrame, out_dir: str, **kw) -> Streamin
     return _start(counts, out_dir, _upsert_handler(store), mode="update", **kw)
 
 
-def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movie_rating_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-movie rating count, sum, mean and last load time, kept current as ratings stream in."""
-    out = new_run_dir(spark, "stream_movie_rating_counts")
+    out = run_dir or new_run_dir(spark, "stream_movie_rating_counts")
     _run(start_movie_rating_counts(table_stream(spark, data_dir, "movie_ratings"), out))
     rows = UpsertTable(os.path.join(out, "counts"), ["movie_id"]).read(spark)
     return rows.select("movie_id", "n_ratings", "sum_rating",
@@ -119,9 +121,9 @@ def start_latest_requests(source: DataFrame, out_dir: str, **kw) -> StreamingQue
     return _start(latest, out_dir, _upsert_handler(store, finish), mode="update", **kw)
 
 
-def stream_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_requests(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each user's effective request (distinct movies, sorted) as request lines stream in."""
-    out = new_run_dir(spark, "stream_latest_requests")
+    out = run_dir or new_run_dir(spark, "stream_latest_requests")
     _run(start_latest_requests(table_stream(spark, data_dir, "rating_requests"), out))
     return UpsertTable(os.path.join(out, "requests"), ["user_id"]).read(spark).select(
         "user_id", "line_no", "movie_ids")
@@ -146,9 +148,9 @@ def start_profiles(source: DataFrame, latest: DataFrame, out_dir: str, **kw) ->
     return _start(profiles, out_dir, _upsert_handler(store, finish), mode="update", **kw)
 
 
-def stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profiles(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Requested users' profiles kept current while ratings stream in."""
-    out = new_run_dir(spark, "stream_profiles")
+    out = run_dir or new_run_dir(spark, "stream_profiles")
     latest = latest_requests(I.requests(spark, data_dir))
     _run(start_profiles(table_stream(spark, data_dir, "movie_ratings"), latest, out))
     return UpsertTable(os.path.join(out, "profiles"), ["user_id"]).read(spark).select("user_id", "targets", "history")
@@ -199,9 +201,9 @@ def start_daily_rating_counts(source: DataFrame, out_dir: str, **kw) -> Streamin
     return _start(rows, out_dir, handle, **kw)
 
 
-def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_rating_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily on-time and late rating counts from the streaming log."""
-    out = new_run_dir(spark, "stream_daily_rating_counts")
+    out = run_dir or new_run_dir(spark, "stream_daily_rating_counts")
     _run(start_daily_rating_counts(table_stream(spark, data_dir, "movie_ratings"), out))
     on_time = (spark.read.parquet(os.path.join(out, "on_time")).groupBy("day")
                .agg(F.sum("on_time").alias("on_time")))
@@ -224,9 +226,9 @@ def start_predict_from_neighbor_lines(source: DataFrame, out_dir: str, **kw) ->
     return _start(sums, out_dir, _upsert_handler(store), mode="update", **kw)
 
 
-def stream_predict_from_neighbor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict_from_neighbor_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Predictions updated as neighbor lines stream in."""
-    out = new_run_dir(spark, "stream_predict_from_neighbor_lines")
+    out = run_dir or new_run_dir(spark, "stream_predict_from_neighbor_lines")
     _run(start_predict_from_neighbor_lines(table_stream(spark, data_dir, "neighbor_lines"), out))
     rows = UpsertTable(os.path.join(out, "predictions"), ["user_id", "movie_id"]).read(spark)
     return rows.select("user_id", "movie_id", "weight", ratio_or_null("weighted_sum", "weight").alias("prediction"))
@@ -260,9 +262,9 @@ def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     return ev.best_predictions(AppendTable(os.path.join(out_dir, "predictions")).read(spark, schemas.PREDICTIONS))
 
 
-def stream_score_prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_prediction_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stored prediction lines scored as they stream in; final (n, mean error, correct, wrong)."""
-    out = new_run_dir(spark, "stream_score_prediction_lines")
+    out = run_dir or new_run_dir(spark, "stream_score_prediction_lines")
     actuals = target_actuals(I.holdout_split(spark, data_dir))
     _run(start_score_prediction_lines(table_stream(spark, data_dir, "prediction_lines"), actuals, out))
     return ev.metrics(ev.score(ev.align_predictions(current_predictions(spark, out), actuals)))
@@ -283,9 +285,9 @@ def start_run_metrics(source: DataFrame, out_dir: str, **kw) -> StreamingQuery:
     return _start(totals, out_dir, _upsert_handler(store), mode="update", **kw)
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_metrics(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per evaluation run: merged error and hit partials as they arrive."""
-    out = new_run_dir(spark, "stream_run_metrics")
+    out = run_dir or new_run_dir(spark, "stream_run_metrics")
     _run(start_run_metrics(table_stream(spark, data_dir, "eval_partials"), out))
     rows = UpsertTable(os.path.join(out, "runs"), ["run_id"]).read(spark)
     n = F.coalesce("n", F.lit(0)).cast("bigint")

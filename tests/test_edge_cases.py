@@ -177,3 +177,11 @@ def test_prediction_text_reads_nan_back_as_null(spark, tmp_path):
     path = _write(tmp_path, "p.txt", "1:10,NaN\n1:11,2.5\n")
     got = {r.movie_id: r.prediction for r in text.read_predictions(spark, path).collect()}
     assert got == {"10": None, "11": 2.5}
+
+
+def test_request_lines_take_the_user_from_the_first_field(spark, tmp_path):
+    path = _write(tmp_path, "q.txt", ",10,20\nabc,3\n7,10,,20,\n\n")
+    rows = text.read_requests(spark, path, on_error="drop").collect()
+    assert [(r.user_id, r.movie_ids) for r in rows] == [(7, ["10", "20"])]
+    with pytest.raises(Exception, match="malformed request line"):
+        text.read_requests(spark, path).collect()

@@ -130,3 +130,16 @@ def test_scoring_across_batches_keeps_running_metrics(spark, mid_dir, tmp_path):
     final = jobs.score_prediction_lines(spark, mid_dir).collect()[0]
     last = per_batch[-1]
     assert (last.n, last.correct, last.wrong) == (final.n, final.correct, final.wrong)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    from kinrate import schemas
+
+    for name in schemas.TABLE_SCHEMAS:
+        source = os.path.join(small_dir, f"{name}.parquet")
+        if os.path.exists(source):
+            spark.read.parquet(source).repartition(3).write.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+    for job in (sj.stream_load_rating_lines, sj.stream_movie_rating_counts,
+                sj.stream_score_prediction_lines, sj.stream_run_metrics):
+        one, many = job(spark, small_dir), job(spark, str(tmp_path / "data"))
+        assert one.count() == many.count() > 0, job.__name__
