@@ -91,11 +91,12 @@ def candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int,
             if not words[j].isalnum() or j == i:
                 continue
             if letters == 0:
-                if 14 <= total <= 19:
+                if 14 <= total <= 19 and passes_luhn("".join(filter(str.isdecimal, words[i:j + 1]))):
                     out.append((i, j + 1, "card"))
                 if 9 <= total <= 15:
                     out.append((i, j + 1, "phone"))
-                if sum(map(bool, n_digits[i:j + 1])) == 4 and total <= 12 and word.isdecimal():
+                if sum(map(bool, n_digits[i:j + 1])) == 4 and total <= 12 and word.isdecimal() \
+                        and all(int(w) <= 255 for w in words[i:j + 1] if w.isdecimal()):
                     out.append((i, j + 1, "ip"))
             elif letters >= 3 and word not in "+(" and ("@" in words[i:j] or "at" in lower[i + 1:j]) \
                     and (lower[j - 1] == "dot" or "dot" in lower[i:j] or words[j - 1] == "."):
