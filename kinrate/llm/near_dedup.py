@@ -6,10 +6,10 @@ few, so the join meets only on those (prefix filter), and only where sizes (leng
 places of the shared n-gram (positional filter) leave room for enough overlap. Counts per sixteenth
 of the hash range then bound the overlap again (suffix filter) before the sets are compared.
 
-What is wanted is which documents hang together, not every pair. So each shared n-gram first
-compares its classes with a single pivot, the one with the fewest rarer n-grams. That joins a large
-group of copies with as many comparisons as it has members. A second round compares what is still
-apart.
+What is wanted is which documents hang together, not every pair. So each class is first compared with
+one other alone: of the smallest ids at its n-grams, the one it shares most of them with. That joins a
+large group of copies with as many comparisons as it has members. A second round compares all that is
+still apart. Texts move only for pairs that pass every filter, and only one text of each pair.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.llm.hashing import mix, shingle_set
-from kinrate.llm.text import join_groups, small_side, texts_by_id, written
+from kinrate.llm.text import small_side, texts_by_id, written
 from kinrate.operators.graph import connected_components
 from kinrate.sources.tables import read_table
 
@@ -78,70 +78,58 @@ def _classes(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(rows: DataFrame, rarity: np.ndarray, like: Similarity) -> DataFrame:
-    """The first n-grams of each class, from rare to frequent: gram, class (a, b), n and place."""
+    """Per document: id, n and its first n-grams from rare to frequent."""
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
+            sizes, prefixes = [], []
             for text in batch.column("text").to_pylist():
                 grams = shingle_set(text, like.size)
-                key = _class_key(grams)
-                if not len(grams) or key in seen:
-                    continue
-                seen.add(key)
                 n = len(grams)
                 order = np.lexsort((grams, rarity[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
-                grams = grams[order[:n - (-(-like.percent * n // 100)) + 1]]
-                k = len(grams)
-                yield pa.RecordBatch.from_pydict({
-                    "gram": grams.view(np.int64), "a": np.full(k, key[0]), "b": np.full(k, key[1]),
-                    "n": np.full(k, n, dtype=np.int32), "place": np.arange(k, dtype=np.int32)})
+                sizes.append(n)
+                prefixes.append(grams[order[:n - (-(-like.percent * n // 100)) + 1]].view(np.int64))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n": pa.array(sizes, pa.int32()),
+                                              "grams": pa.array(prefixes, pa.list_(pa.int64()))})
 
-    return rows.mapInArrow(first, "gram long, a long, b long, n int, place int")
-
-
-def _sets(rows: DataFrame, size: int) -> DataFrame:
-    """The whole sets of some documents: class (a, b) and grams."""
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                grams = shingle_set(text, size)
-                key = _class_key(grams)
-                yield pa.RecordBatch.from_pydict({"a": [key[0]], "b": [key[1]],
-                                                  "grams": pa.array([grams.view(np.int64)], pa.list_(pa.int64()))})
-
-    return rows.mapInArrow(whole, "a long, b long, grams array<long>")
-
-
-def _room(like: Similarity) -> Column:
-    """Length and positional filter between the sides x and y of a shared n-gram."""
-    nx, ny = F.col("x.n"), F.col("y.n")
-    return ((F.least(nx, ny) * 100 >= F.greatest(nx, ny) * like.percent)
-            & (F.least(nx - F.col("x.place"), ny - F.col("y.place")) >= like.least_overlap(nx + ny)))
+    return rows.mapInArrow(first, "id long, n int, grams array<long>")
 
 
 def _side(table: DataFrame, side: str) -> DataFrame:
     return table.toDF(*[side + c for c in table.columns])
 
 
-def _links(pairs: DataFrame, rows: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
-    """Which of the pairs of classes (xa, xb, ya, yb) link, as links between documents (src, dst).
-
-    Each pair is compared once. Only texts that the suffix filter leaves are read for their sets.
-    """
+def _close(pairs: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
+    """Length and suffix filter: the pairs (xid, yid) whose sets may overlap enough."""
     def total(parts: Column) -> Column:
         return F.aggregate(parts, F.lit(0), lambda t, v: t + v)
 
+    known = classes.select("id", "parts")
     bound = total(F.zip_with("xparts", "yparts", lambda x, y: F.least(x, y)))
-    near = written(pairs.distinct().join(_side(classes, "x"), ["xa", "xb"]).join(_side(classes, "y"), ["ya", "yb"])
-                   .where(bound >= like.least_overlap(total(F.col("xparts")) + total(F.col("yparts"))))
-                   .select("xa", "xb", "ya", "yb", "xid", "yid"), "near-pairs")
-    wanted = near.select(F.col("xid").alias("id")).union(near.select("yid")).distinct()
-    sets = written(_sets(rows.join(small_side(wanted), "id", "left_semi"), like.size).dropDuplicates(["a", "b"]),
-                   "near-sets")
-    shared = F.size(F.array_intersect("xgrams", "ygrams"))
-    return written(near.join(_side(sets, "x"), ["xa", "xb"]).join(_side(sets, "y"), ["ya", "yb"])
-                   .where(shared * 100 >= (F.size("xgrams") + F.size("ygrams") - shared) * like.percent)
-                   .select(F.col("xid").alias("src"), F.col("yid").alias("dst")), "near-links")
+    return (pairs.join(_side(known, "x"), "xid").join(_side(known, "y"), "yid")
+            .where(bound >= like.least_overlap(total(F.col("xparts")) + total(F.col("yparts"))))
+            .drop("xparts", "yparts"))
+
+
+def _links(pairs: DataFrame, rows: DataFrame, like: Similarity) -> DataFrame:
+    """Which of the pairs (xid, yid) link, by their whole sets: (src, dst)."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, y = None, None
+        for batch in batches:
+            linked = []
+            for xtext, ytext in zip(batch.column("xtext").to_pylist(), batch.column("ytext").to_pylist()):
+                if y is None or ytext != last:
+                    last, y = ytext, shingle_set(ytext, like.size)
+                x = shingle_set(xtext, like.size)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(shared * 100 >= (len(x) + len(y) - shared) * like.percent)
+            yield batch.select(["xid", "yid"]).filter(pa.array(linked, pa.bool_()))
+
+    near = written(pairs.select("xid", "yid"), "near-pairs")
+    x = rows.withColumnsRenamed({"id": "xid", "text": "xtext"}).join(small_side(near), "xid")
+    y = (rows.withColumnsRenamed({"id": "yid", "text": "ytext"})
+         .join(small_side(near.select("yid").distinct()), "yid", "left_semi"))
+    return written(x.join(y, "yid").select("xid", "yid", "xtext", "ytext")
+                   .mapInArrow(compare, "xid long, yid long").toDF("src", "dst"), "near-links")
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id",
@@ -162,53 +150,45 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_
     classes = written(known.where("n > 0 AND id IS NOT NULL").groupBy("a", "b")
                       .agg(F.min("id").alias("id"), F.first("parts").alias("parts")), "near-classes")
 
-    prefixes = written(_prefixes(rows, rarity, like), "near-prefixes")
-    shared = prefixes.groupBy("gram").agg(
-        (F.min("a") != F.max("a")).alias("x"), (F.min("b") != F.max("b")).alias("y")).where("x OR y").select("gram")
-    members = written(prefixes.join(shared, "gram", "left_semi").distinct(), "near-members")
-
-    # First round: every member against the pivot of its n-gram.
-    pivots = members.groupBy("gram").agg(F.min(F.struct("place", "n", "a", "b")).alias("p")).select("gram", "p.*")
-    pairs = (join_groups(members.select("gram", F.struct("a", "b", "n", "place").alias("x")),
-                         pivots.select("gram", F.struct("a", "b", "n", "place").alias("y")), ["gram"], "x")
-             .where((F.struct("x.a", "x.b") != F.struct("y.a", "y.b")) & _room(like)))
-    links = _links(_ends(pairs), rows, classes, like)
+    # One document of each class takes part. N-grams that only one class has are left behind here.
+    prefixes = written(_prefixes(rows, rarity, like).join(small_side(classes.select("id")), "id", "left_semi"),
+                       "near-prefixes")
+    grams = prefixes.select("id", "n", F.posexplode("grams").alias("place", "gram"))
+    shared = written(grams.groupBy("gram").agg(F.min("id").alias("pivot"), F.max("id").alias("other"))
+                     .where("pivot <> other").drop("other"), "near-shared")
+    members = written(grams.join(shared, "gram"), "near-members")
+
+    # First round: every class against its best pivot.
+    met = (members.where("id <> pivot").groupBy(F.col("id").alias("xid"), F.col("pivot").alias("yid"))
+           .agg(F.count(F.lit(1)).alias("grams")))
+    links = _links(_close(met, classes, like).groupBy("xid").agg(F.max_by("yid", "grams").alias("yid")), rows, like)
     labels = connected_components(links)
 
-    # Second round: members that are not in the pivot's component against the others.
-    labelled = (members.join(classes.drop("parts"), ["a", "b"]).join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-                .select("gram", "a", "b", "n", "place", F.coalesce("component", "id").alias("component")))
-    about = labelled.groupBy("gram").agg(
-        F.min(F.struct("place", "n", "a", "b", "component")).alias("p"), F.min("n").alias("least"),
-        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("gram", "p", "least")
-    # A member needs room for an overlap with at least the smallest set at its n-gram.
-    mixed = (join_groups(labelled, about, ["gram"], "a")
-             .where(F.col("n") - F.col("place") >= like.least_overlap(
-                 F.col("n") + F.greatest("least", F.ceil(F.col("n") * like.percent / 100 - 1e-9))))
-             .withColumn("apart", F.col("component") != F.col("p.component"))
-             .withColumn("pivot", (F.col("a") == F.col("p.a")) & (F.col("b") == F.col("p.b"))).drop("p", "least"))
-    mixed = written(mixed, "near-apart")
-    x, y = mixed.where("apart").alias("x"), mixed.where("NOT pivot").alias("y")
-    rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                  & (~F.col("y.apart") | (F.col("x.component") < F.col("y.component"))) & _room(like))
-    more = _links(_ends(rest), rows, classes, like)
+    # Second round: at each n-gram, classes of different components against each other.
+    labelled = (members.drop("pivot").join(labels.withColumnRenamed("vertex", "id"), "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    mixed = written(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                    .where("least <> most").drop("most"), "near-mixed")
+    apart = written(labelled.join(mixed, "gram"), "near-apart")
+    x, y = apart.where("component <> least").alias("x"), apart.alias("y")
+    nx, ny = F.col("x.n"), F.col("y.n")
+    rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("y.component") < F.col("x.component"))
+                   & (F.least(nx, ny) * 100 >= F.greatest(nx, ny) * like.percent)
+                   & (F.least(nx - F.col("x.place"), ny - F.col("y.place")) >= like.least_overlap(nx + ny)))
+            .select(F.col("x.id").alias("xid"), F.col("y.id").alias("yid")).distinct())
+    more = _links(_close(rest, classes, like), rows, like)
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
     groups = (classes.select("a", "b", F.col("id").alias("vertex")).join(labels, "vertex", "left")
               .select("a", "b", F.coalesce("component", "vertex").alias("component_id")))
-    linked = join_groups(known.where("n > 0 AND id IS NOT NULL"), groups, ["a", "b"], "id")
+    linked = known.where("n > 0 AND id IS NOT NULL").join(groups, ["a", "b"])
     alone = known.where("n = 0 OR id IS NULL").withColumn("component_id", F.col("id"))
     return (linked.unionByName(alone, allowMissingColumns=True)
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     "component_id"))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    """The classes of the two sides x and y of each pair."""
-    return pairs.select(*[F.col(f"{side}.{c}").alias(side + c) for side in "xy" for c in "ab"])
-
-
 def drop_near_duplicates(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
 
