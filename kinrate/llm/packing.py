@@ -30,7 +30,7 @@ from kinrate.sources.tables import read_table
 SEQUENCE = 2048
 WINDOW_SEQUENCES = 64
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 250_000  # about 50 MB in each Python worker
 
 # Characters that every Unicode version treats alike and that normalisation leaves in place.
 USUAL = re.compile(r"[!-~¡-ſ‐-‧]*")
