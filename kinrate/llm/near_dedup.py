@@ -6,10 +6,11 @@ few, so the join meets only on those (prefix filter), and only where sizes (leng
 places of the shared n-gram (positional filter) leave room for enough overlap. Counts per sixteenth
 of the hash range then bound the overlap again (suffix filter) before the sets are compared.
 
-What is wanted is which documents hang together, not every pair. So each class is first compared with
-one other alone: of the smallest ids at its n-grams, the one it shares most of them with. That joins a
-large group of copies with as many comparisons as it has members. A second round compares all that is
-still apart. Texts move only for pairs that pass every filter, and only one text of each pair.
+What is wanted is which documents hang together, not every pair. So a class is first compared with one
+other alone: of the smallest ids at its n-grams, the one it shares most of them with. Then come rounds
+with a few pivots at each n-gram, until a round adds few links. By then a large group of near copies
+hangs together, after some comparisons for each member. Last, all that is still apart is compared. No
+pair is compared twice. Texts move only for pairs that pass every filter, and only one text of each pair.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from kinrate.sources.tables import read_table
 
 COUNTERS = 1 << 17  # counts of n-grams by hash; only their order of rarity rests on them
 PARTS = 16
+PIVOTS = 8  # classes at each n-gram that the others there are compared with, in one round
+FEW = 0.05  # rounds end when one adds less than this share of the links; the rest is compared in full
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,11 @@ class Similarity:
         """The overlap that two sets with ``total`` n-grams between them need."""
         return F.ceil(total * self.percent / (100 + self.percent) - 1e-9)
 
+    def leave_room(self, nx: Column, xplace: Column, ny: Column, yplace: Column) -> Column:
+        """Length and positional filter for sets of two sizes that share an n-gram at these places."""
+        return ((F.least(nx, ny) * 100 >= F.greatest(nx, ny) * self.percent)
+                & (F.least(nx - xplace, ny - yplace) >= self.least_overlap(nx + ny)))
+
 
 def _class_key(shingles: np.ndarray) -> tuple[int, int]:
     """128 bits that stand for a set of n-grams."""
@@ -110,8 +118,35 @@ def _close(pairs: DataFrame, classes: DataFrame, like: Similarity) -> DataFrame:
             .drop("xparts", "yparts"))
 
 
-def _links(pairs: DataFrame, rows: DataFrame, like: Similarity) -> DataFrame:
-    """Which of the pairs (xid, yid) link, by their whole sets: (src, dst)."""
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``members`` at n-grams where classes of several components meet.
+
+    Adds the row's ``component`` and the ``least`` one at its n-gram.
+    """
+    labels = connected_components(links).withColumnRenamed("vertex", "id")
+    labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = written(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                    .where("least <> most").drop("most"), "near-mixed")
+    return written(labelled.join(mixed, "gram"), "near-apart")
+
+
+def _met_pivots(apart: DataFrame, like: Similarity, turn: int) -> DataFrame:
+    """Pairs of a class (xid) and a pivot of another component (yid) that may link.
+
+    Each ``turn`` has other pivots. They come first in an order that is the same at every n-gram, so
+    classes that share many n-grams mostly share pivots too.
+    """
+    row = F.struct("id", "n", "place", "component").alias("row")
+    firsts = [F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + i)), row))["row"] for i in range(PIVOTS)]
+    pivots = apart.groupBy("gram").agg(F.array_distinct(F.array(*firsts)).alias("pivots"))
+    return (apart.join(pivots, "gram").withColumn("y", F.explode("pivots"))
+            .where((F.col("component") != F.col("y.component"))
+                   & like.leave_room(F.col("n"), F.col("place"), F.col("y.n"), F.col("y.place")))
+            .select(F.col("id").alias("xid"), F.col("y.id").alias("yid")).distinct())
+
+
+def _compared(pairs: DataFrame, rows: DataFrame, like: Similarity) -> DataFrame:
+    """Whether each of the pairs (xid, yid) links, by their whole sets: (src, dst, linked)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, y = None, None
         for batch in batches:
@@ -122,14 +157,21 @@ def _links(pairs: DataFrame, rows: DataFrame, like: Similarity) -> DataFrame:
                 x = shingle_set(xtext, like.size)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(shared * 100 >= (len(x) + len(y) - shared) * like.percent)
-            yield batch.select(["xid", "yid"]).filter(pa.array(linked, pa.bool_()))
+            yield pa.RecordBatch.from_pydict({"src": batch.column("xid"), "dst": batch.column("yid"),
+                                              "linked": pa.array(linked, pa.bool_())})
 
-    near = written(pairs.select("xid", "yid"), "near-pairs")
+    near = written(pairs, "near-pairs")
     x = rows.withColumnsRenamed({"id": "xid", "text": "xtext"}).join(small_side(near), "xid")
     y = (rows.withColumnsRenamed({"id": "yid", "text": "ytext"})
          .join(small_side(near.select("yid").distinct()), "yid", "left_semi"))
     return written(x.join(y, "yid").select("xid", "yid", "xtext", "ytext")
-                   .mapInArrow(compare, "xid long, yid long").toDF("src", "dst"), "near-links")
+                   .mapInArrow(compare, "src long, dst long, linked boolean"), "near-compared")
+
+
+def _new(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs not compared yet, each once, with the larger id first."""
+    return (pairs.select(F.greatest("xid", "yid").alias("xid"), F.least("xid", "yid").alias("yid")).distinct()
+            .join(compared.select(F.col("src").alias("xid"), F.col("dst").alias("yid")), ["xid", "yid"], "left_anti"))
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id",
@@ -158,27 +200,26 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_
                      .where("pivot <> other").drop("other"), "near-shared")
     members = written(grams.join(shared, "gram"), "near-members")
 
-    # First round: every class against its best pivot.
+    # First, every class against its best pivot.
     met = (members.where("id <> pivot").groupBy(F.col("id").alias("xid"), F.col("pivot").alias("yid"))
            .agg(F.count(F.lit(1)).alias("grams")))
-    links = _links(_close(met, classes, like).groupBy("xid").agg(F.max_by("yid", "grams").alias("yid")), rows, like)
-    labels = connected_components(links)
-
-    # Second round: at each n-gram, classes of different components against each other.
-    labelled = (members.drop("pivot").join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-    mixed = written(labelled.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                    .where("least <> most").drop("most"), "near-mixed")
-    apart = written(labelled.join(mixed, "gram"), "near-apart")
+    best = _close(met, classes, like).groupBy("xid").agg(F.max_by("yid", "grams").alias("yid"))
+    compared = _compared(best, rows, like)
+    apart, turn, added, links = members.drop("pivot"), 0, 1, 0
+    while added > FEW * links:
+        apart = _apart(apart.drop("component", "least"), compared.where("linked"))
+        more = _compared(_new(_close(_met_pivots(apart, like, turn), classes, like), compared), rows, like)
+        compared, turn, added = compared.unionByName(more), turn + 1, more.where("linked").count()
+        links = compared.where("linked").count()
+    apart = _apart(apart.drop("component", "least"), compared.where("linked"))
+
+    # Then, at each n-gram, all classes of different components against each other.
     x, y = apart.where("component <> least").alias("x"), apart.alias("y")
-    nx, ny = F.col("x.n"), F.col("y.n")
     rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("y.component") < F.col("x.component"))
-                   & (F.least(nx, ny) * 100 >= F.greatest(nx, ny) * like.percent)
-                   & (F.least(nx - F.col("x.place"), ny - F.col("y.place")) >= like.least_overlap(nx + ny)))
+                   & like.leave_room(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place")))
             .select(F.col("x.id").alias("xid"), F.col("y.id").alias("yid")).distinct())
-    more = _links(_close(rest, classes, like), rows, like)
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    compared = compared.unionByName(_compared(_new(_close(rest, classes, like), compared), rows, like))
+    labels = connected_components(compared.where("linked"))
 
     groups = (classes.select("a", "b", F.col("id").alias("vertex")).join(labels, "vertex", "left")
               .select("a", "b", F.coalesce("component", "vertex").alias("component_id")))
