@@ -217,13 +217,20 @@ def test_repeated_lines(docs, rows):
     for i, text, *_ in rows:
         for k, line in enumerate(lower(text).encode().split(b"\n")):
             words = set(line.split())
-            if len(words) >= line_dedup.MIN_WORDS:
+            if words:
                 if any(100 * len(words & e) >= line_dedup.PERCENT * len(words | e) for e in earlier):
                     gone.add((i, k))
                 earlier.append(words)
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()} == gone
 
 
+def test_short_lines_repeat_too(spark):
+    table = spark.createDataFrame([(1, "Read more\n\na b c d"), (2, "read  MORE\n\nd c b a e\nmore\na b c"), (3, "more")],
+                                  "doc_id long, text string")
+    got = {(r.doc_id, r.line, r.kept_doc_id, r.kept_line) for r in line_dedup.repeated_lines(table).collect()}
+    assert got == {(2, 0, 1, 0), (2, 2, 1, 2), (3, 0, 2, 3)}
+
+
 def test_dropping_keeps_columns(docs):
     for name in ("drop exact", "drop near", "mask", "keep good"):
         assert operators(docs)[name]().columns == docs.columns
