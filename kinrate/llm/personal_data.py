@@ -1,7 +1,7 @@
 """Personal data found by patterns and by a semi-Markov conditional random field.
 
 Plain patterns find e-mail addresses, IP addresses, card numbers and phone numbers in their usual
-form. Around what is left (digits, at signs, a written-out "dot") a semi-Markov field looks for
+form. Around what is left (digits, at signs, a written-out "at") a semi-Markov field looks for
 less usual forms, such as ``ann [at] mail [dot] org`` or a phone number without its plus sign. It
 scores whole candidate spans, so a feature can be "12 digits in four groups", and dynamic
 programming picks the best set of non-overlapping spans with their kinds.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 from functools import lru_cache
 
@@ -26,7 +27,9 @@ from kinrate.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]  # start, end (exclusive), kind; in code points
 
-TRIGGER = re.compile(r"[0-9@]|[\[( ](?:dot|DOT)[\]) ]")
+# Each candidate of the field has four digits or an "at", so text without either needs no decoding.
+AT = re.compile(r"@|(?<![^\W\d_])[Aa][Tt](?![^\W\d_])")
+TRIGGER = re.compile(rf"[0-9]+|{AT.pattern}")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # The look-behind skips starts inside a number, which could only fail again.
@@ -36,7 +39,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
 
 MAX_SPAN_TOKENS = 16
-CONTEXT = 48  # characters read on either side of a trigger
 
 
 def digits_of(text: str) -> str:
@@ -127,8 +129,10 @@ def span_features(text: str, tokens: list[tuple[int, int]], first: int, end: int
                   f"cue={before in ('tel', 'phone', 'call', 'fax', 'mobile') or before == ':'}"]
     else:
         lower = [w.lower() for w in words]
-        names += [f"joined={' ' not in span}", f"ats={lower.count('at') + lower.count('@')}",
-                  f"dots={min(lower.count('dot'), 3)}", f"bracketed={'[' in span or '(' in span}",
+        local = span[:AT.search(span, len(words[0])).start()].rstrip(" [(")
+        names += [f"joined={' ' not in span}", f"one_name={' ' not in local}",
+                  f"ats={lower.count('at') + lower.count('@')}", f"dots={min(lower.count('dot'), 3)}",
+                  f"bracketed={'[' in span or '(' in span}",
                   f"words={min(sum(w.isalnum() for w in words), 8)}", f"end={len(words[-1])}"]
     return [f"{kind}:{n}" for n in names]
 
@@ -248,28 +252,31 @@ def find_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Spa
         return [], []
     base = pattern_spans(text)
     taken = sorted((a, b) for a, b, _ in base)
-    # Gaps between pattern spans, then stretches of a gap around its triggers.
     added, free = [], 0
-    for a, b in [*taken, (len(text), len(text))]:
-        start = end = -1
-        for m in TRIGGER.finditer(text, free, max(free, a)):
-            if start >= 0 and m.start() - CONTEXT > end:
-                added += _decode_stretch(text, start, end, field)
-                start = -1
-            if start < 0:
-                start = max(free, m.start() - CONTEXT)
-            end = min(a, m.end() + CONTEXT)
-        if start >= 0:
-            added += _decode_stretch(text, start, end, field)
+    for a, b in [*taken, (len(text), len(text))]:  # the gaps between pattern spans
+        for start, end in _stretches(text, free, a):
+            part = text[start:end]
+            if len(digits_of(part)) >= 4 or AT.search(part):
+                added += [(first + start, last + start, kind) for first, last, kind in field.decode(part)]
         free = max(free, b)
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _decode_stretch(text: str, start: int, end: int, field: SpanField) -> list[Span]:
-    part = text[start:end]
-    if sum(c.isdecimal() for c in part) < 4 and "dot" not in part.lower() and "@" not in part:
+def _stretches(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Each trigger with all tokens that a span around it, and its features, can reach; none overlap."""
+    triggers = [m.start() for m in TRIGGER.finditer(text, start, end)]
+    if not triggers:
         return []
-    return [(a + start, b + start, kind) for a, b, kind in field.decode(part)]
+    tokens = [m.span() for m in TOKEN.finditer(text, start, end)]
+    starts = [a for a, _ in tokens]
+    ranges: list[tuple[int, int]] = []
+    for trigger in triggers:
+        at = bisect_right(starts, trigger) - 1
+        first, last = max(0, at - MAX_SPAN_TOKENS), min(len(tokens) - 1, at + MAX_SPAN_TOKENS)
+        if ranges and first <= ranges[-1][1]:
+            first = ranges.pop()[0]
+        ranges.append((first, last))
+    return [(tokens[first][0], tokens[last][1]) for first, last in ranges]
 
 
 def _joined(spans: list[Span]) -> str:

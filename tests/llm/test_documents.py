@@ -146,11 +146,25 @@ def test_personal_data(spark):
         "ann@mail.example.org", "+1 (212) 555-0100", "10.0.0.1", "4111 1111 1111 1111"]
     field = personal_data.trained_field()
     unseen = personal_data.made_up_examples(400, seed=99)
-    assert sum(field.decode(t) == spans for t, spans in unseen) >= 0.95 * len(unseen)
+    assert sum(personal_data.find_spans(t, field)[1] == spans for t, spans in unseen) >= 0.95 * len(unseen)
     masked = personal_data.mask_personal_data(spark.createDataFrame([(text,), (None,)], "text string")).collect()
     assert masked[0].text == "é mail [EMAIL], call [PHONE] or see [IP]; card [CARD]. 999.1.1.1" and masked[1].text is None
 
 
+def test_unusual_addresses_in_whole_texts():
+    field, prose = personal_data.trained_field(), "we went home to read a book and had tea with bread " * 5
+    # Made-up addresses; the last has a part longer than most sentences.
+    for address in ("ann(at)mail.org", "ann [at] mail.org", "ann[AT]mail[DOT]org", "ann (at) mail (dot) org",
+                    "ann [at] " + "mail" * 20 + " [dot] org"):
+        text = f"{prose}write to {address} {prose}"
+        start = text.index(address)
+        assert personal_data.find_spans(text, field)[1] == [(start, start + len(address), "email")], address
+    for seed in range(20):  # reading only around numbers and "at" loses nothing
+        text = " ".join(t for t, _ in personal_data.made_up_examples(12, seed))
+        if not personal_data.pattern_spans(text):
+            assert personal_data.find_spans(text, field)[1] == field.decode(text)
+
+
 def test_repeated_text(docs, rows):
     data = {i: (t or "").encode() for i, t, *_ in rows}
     counts = Counter(b[j:j + 400] for b in data.values() for j in range(len(b) - 399) if len(b) < 20_000)
