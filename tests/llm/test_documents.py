@@ -69,6 +69,7 @@ def operators(docs):
         "toxicity": lambda: toxicity.score_toxicity(docs, chain),
         "pieces": lambda: pieces.encode_pieces(docs, read_tokenizer("piece_bpe_32k.model")),
         "lines": lambda: line_dedup.repeated_lines(docs),
+        "drop lines": lambda: line_dedup.drop_repeated_lines(docs),
         "exact": lambda: exact_dedup.mark_exact_duplicates(docs),
         "drop exact": lambda: exact_dedup.drop_exact_duplicates(docs),
         "near": lambda: near_dedup.near_duplicate_groups(docs, similar),
@@ -243,9 +244,11 @@ def test_short_lines_repeat_too(spark):
                                   "doc_id long, text string")
     got = {(r.doc_id, r.line, r.kept_doc_id, r.kept_line) for r in line_dedup.repeated_lines(table).collect()}
     assert got == {(2, 0, 1, 0), (2, 2, 1, 2), (3, 0, 2, 3)}
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert texts == {1: "Read more\n\na b c d", 2: "\nmore\na b c", 3: ""}
 
 
 def test_dropping_keeps_columns(docs):
-    for name in ("drop exact", "drop near", "mask", "keep good"):
+    for name in ("drop exact", "drop near", "drop lines", "mask", "keep good"):
         assert operators(docs)[name]().columns == docs.columns
     assert operators(docs.withColumn("text", F.lit("same")))["drop exact"]().count() == 1
