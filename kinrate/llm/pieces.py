@@ -173,6 +173,24 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             .withColumnRenamed("id", id_col))
 
 
+def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "piece_ids") -> DataFrame:
+    """Per row of ids that ``encode_pieces`` made: the row's id and its ``text``.
+
+    No ids give the empty text, null gives null. A literal ``▁`` (U+2581) comes back as a space.
+    Repeated rows each give a row; other columns are ignored.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
+        for batch in batches:
+            texts = [None if ids is None else codec.decode(np.array(ids, "<i4"))
+                     for ids in batch.column("piece_ids").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "text": pa.array(texts, pa.string())})
+
+    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("piece_ids"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(decode, f"id {kind}, text string").withColumnRenamed("id", id_col)
+
+
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document."""
     return encode_pieces(read_table(spark, data_dir, "documents"), read_tokenizer("piece_bpe_32k.model", tokenizer_dir))

@@ -194,8 +194,11 @@ def test_toxicity_on_unseen_documents(spark):
 
 def test_pieces_agree_with_the_library_and_come_back(docs, rows):
     library = SentencePieceProcessor(model_proto=read_tokenizer("piece_bpe_32k.model"))
-    got = {r.doc_id: r for r in operators(docs)["pieces"]().collect()}
+    encoded = operators(docs)["pieces"]()
+    got = {r.doc_id: r for r in encoded.collect()}
     assert all(got[i].piece_ids == library.encode(t or "") and got[i].restored for i, t, *_ in rows)
+    decoded = pieces.decode_pieces(encoded, read_tokenizer("piece_bpe_32k.model")).collect()
+    assert sorted((r.doc_id, r.text) for r in decoded) == [(i, t or "") for i, t, *_ in rows]
 
 
 def test_exact_duplicates(docs, rows):
