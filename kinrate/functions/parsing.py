@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written in ASCII digits with an optional leading minus; leading zeros allowed.
-SIGNED_INTEGER = r"^-?[0-9]+$"
+SIGNED_INTEGER = r"^-?[0-9]+\z"
 # A count: ASCII digits only.
-UNSIGNED_INTEGER = r"^[0-9]+$"
+UNSIGNED_INTEGER = r"^[0-9]+\z"
 # A decimal number: optional sign, digits with optional fraction (or a bare fraction),
 # optional exponent. Words such as NaN or Infinity do not match.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, carriage returns, line feeds)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def split_fields(c: Column | str, sep: str = ",") -> Column:

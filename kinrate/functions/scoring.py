@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 NAN = float("nan")
 INF = float("inf")
 
-# Added before flooring so that a prediction landing on an exact half rounds up no matter
+# Added before rounding a prediction, so that one landing on an exact half rounds up no matter
 # in which order its weighted sum was accumulated.
-TIE_GUARD = 1e-12
+HALF_GUARD = 1e-9
+# Added before an error is put into its tenth; errors are exact to the last few bits.
+TENTH_GUARD = 1e-12
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +58,7 @@ def relative_error(prediction: Column | str, actual: Column | str) -> Column:
             .otherwise(F.lit(INF)))
 
 
-def round_half_up(c: Column | str, guard: float = TIE_GUARD) -> Column:
+def round_half_up(c: Column | str, guard: float = HALF_GUARD) -> Column:
     """Round to a whole number, exact halves upward (2.5 -> 3, -2.5 -> -2)."""
     return F.floor(_col(c) + F.lit(0.5 + guard))
 

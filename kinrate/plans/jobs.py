@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
-from kinrate.functions.scoring import TIE_GUARD, is_hit, mean_or_nan
+from kinrate.functions.scoring import TENTH_GUARD, is_hit, mean_or_nan
 from kinrate.operators import approx, factorization, graph, recommend
 from kinrate.operators import evaluate as ev
 from kinrate.operators import profiles as pf
@@ -222,7 +222,7 @@ def relative_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     e = F.col("relative_error")
     bucket = (F.when(F.isnan(e), F.lit(-1))
               .when(e == F.lit(float("inf")), F.lit(11))
-              .otherwise(F.least(F.lit(10), F.floor(e * 10 + F.lit(TIE_GUARD)).cast("int")))).cast("int")
+              .otherwise(F.least(F.lit(10), F.floor(e * 10 + F.lit(TENTH_GUARD)).cast("int")))).cast("int")
     return (_target_scores(spark, data_dir).groupBy(bucket.alias("bucket"))
             .agg(F.count("*").alias("keys"), F.count_if("is_hit").alias("hits")))
 

@@ -114,7 +114,8 @@ def test_missing_prediction_scores_as_zero(spark):
     assert row.prediction == 0.0 and row.relative_error == 1.0 and row.is_hit
 
 
-@pytest.mark.parametrize("p,a,hit", [(2.5, 4.0, True), (2.49, 4.0, False), (4.0, 3.5, True)])
+@pytest.mark.parametrize("p,a,hit", [(2.5, 4.0, True), (2.49, 4.0, False), (4.0, 3.5, True),
+                                     (2.4999999995, 4.0, True), (2.499999998, 4.0, False)])
 def test_hits_round_half_up(spark, p, a, hit):
     assert _aligned(spark, [(1, "a", p)], [(1, "a", a)]).collect()[0].is_hit is hit
 
