@@ -2,8 +2,8 @@
 
 Texts consist of few different chunks between white space, so a corpus is tokenized by its chunks.
 Each task counts the chunks of its documents; every globally distinct chunk is cut into terms once,
-and the terms are joined back to the counts. A block of documents lists per chunk which of them use
-it, so a document that writes a term in several ways (``it``, ``it,``) still counts once for it.
+and the terms are joined back to the counts. A document that holds a term in several chunks
+(``well``, ``well-known``) still counts once for it.
 
 Sources are compared by a chi-square-like distance of their term shares, in whole numbers of a
 billionth, so results are exact and don't depend on the order of summation.
@@ -21,17 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinrate.llm.text import written
+from kinrate.llm.text import join_groups, small_side, written
 from kinrate.sources.tables import read_table
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # letters, and all characters beyond ASCII
+NO_LETTERS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 BLOCK_BYTES = 16 << 20  # of text; a longer text is a block of its own
 UNIT = 1_000_000_000
 TOP = 10
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with at most ``BLOCK_BYTES`` of text each."""
+    """The batch in blocks: runs of rows with at most ``BLOCK_BYTES`` of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(ends):
@@ -41,8 +42,8 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def _count_chunks(block: pa.RecordBatch, number: int) -> pa.RecordBatch | None:
-    """Per chunk and language of one block: its occurrences by source, and the documents that hold it."""
+def _count_chunks(block: pa.RecordBatch, number: int, min_docs: int) -> pa.RecordBatch:
+    """Per chunk, language and source of one block: its occurrences and the documents that hold it."""
     langs, sources = (block.column(c).dictionary_encode() for c in ("lang", "source"))
     lang, source = langs.indices.to_numpy(), sources.indices.to_numpy()
     order = np.lexsort((source, lang))  # documents are numbered by language and source
@@ -50,68 +51,79 @@ def _count_chunks(block: pa.RecordBatch, number: int) -> pa.RecordBatch | None:
     place[order] = np.arange(len(order))
     chunks = pc.ascii_split_whitespace(pc.ascii_lower(block.column("text")))
     doc = pc.list_parent_indices(chunks).to_numpy()
-    words = chunks.flatten().dictionary_encode()
+    words = pc.ascii_trim(chunks.flatten(), characters=NO_LETTERS).dictionary_encode()
     uses, n = np.unique(words.indices.to_numpy().astype(np.int64) * len(order) + place[doc], return_counts=True)
-    if not len(uses):
-        return None
-    chunk, doc = np.divmod(uses, len(order))
+    chunk, doc = np.divmod(uses, max(len(order), 1))
     lang, source = lang[order][doc], source[order][doc]
-    new_row = np.ones(len(uses), dtype=bool)
-    new_row[1:] = (chunk[1:] != chunk[:-1]) | (lang[1:] != lang[:-1])
-    new_source = new_row.copy()
-    new_source[1:] |= source[1:] != source[:-1]
-    rows, parts = np.flatnonzero(new_row), np.flatnonzero(new_source)
-    by_source = pa.StructArray.from_arrays(
-        [sources.dictionary.take(pa.array(source[parts])), pa.array(np.add.reduceat(n, parts))], ["source", "n"])
+    new = np.ones(len(uses), dtype=bool)
+    new[1:] = (chunk[1:] != chunk[:-1]) | (lang[1:] != lang[:-1]) | (source[1:] != source[:-1])
+    rows = np.flatnonzero(new)
+    n_docs = np.diff([*rows, len(uses)])
+    listed = np.where(n_docs < min_docs, n_docs, 0)
     return pa.RecordBatch.from_pydict({
         "block": np.full(len(rows), number),
         "lang": langs.dictionary.take(pa.array(lang[rows])),
+        "source": sources.dictionary.take(pa.array(source[rows])),
         "chunk": words.dictionary.take(pa.array(chunk[rows])),
-        "sources": pa.ListArray.from_arrays(
-            pa.array([*np.searchsorted(parts, rows), len(parts)], pa.int32()), by_source),
-        "docs": pa.ListArray.from_arrays(pa.array([*rows, len(uses)], pa.int32()), pa.array(doc.astype(np.int32)))})
+        "n": np.add.reduceat(n, rows) if len(rows) else rows,
+        "n_docs": n_docs,
+        "docs": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *listed]), pa.int32()),
+                                         pa.array(doc[np.repeat(listed > 0, n_docs)].astype(np.int32)))})
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """(block, lang, chunk, sources, docs) of texts with ``lang`` and ``source``; chunks are lower-cased."""
+def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(block, lang, source, chunk, n, n_docs, docs) of texts with ``lang`` and ``source``.
+
+    Chunks are lower-cased and lose the signs around them. ``docs`` names the chunk's documents
+    within the block, if there are fewer than ``min_docs``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for block in _blocks(batch):
-                counted = _count_chunks(block, number)
+                yield _count_chunks(block, number, min_docs)
                 number += 1
-                if counted:
-                    yield counted
 
     return docs.select("lang", "source", "text").mapInArrow(
-        count, "block long, lang string, chunk string, sources array<struct<source string, n long>>, docs array<int>")
+        count, "block long, lang string, source string, chunk string, n long, n_docs long, docs array<int>")
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Leave out most of the ``rows`` whose keys are not ``wanted``, by hashes; a few others may stay."""
+    ids = small_side(wanted.select(F.xxhash64(*keys).alias("_id")).distinct())
+    return rows.withColumn("_id", F.xxhash64(*keys)).join(ids, "_id", "left_semi").drop("_id")
 
 
 def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """(lang, term, counts): the occurrences by source of every term in ``min_docs`` or more documents of its language.
 
-    Before documents are counted exactly, terms whose chunks lie in too few documents even when
-    summed are left out; most different chunks go that way.
+    The documents of a term's chunks, summed up, are the most it can have; those of its most common
+    chunk in each source are the least. Only terms with ``min_docs`` in between need their documents
+    compared one by one.
     """
-    chunks = written(chunk_counts(docs), "divergence-chunks")
-    distinct = (chunks.groupBy("chunk", "lang").agg(F.sum(F.size("docs")).alias("docs"))
-                .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")))
-    terms = written(distinct.select("chunk", "langs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
-                                    .alias("term")).select("chunk", "term", F.inline("langs")), "divergence-terms")
-    frequent = terms.groupBy("lang", "term").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
-    found = (chunks.join(terms.join(frequent, ["lang", "term"], "left_semi").select("lang", "chunk", "term"),
-                         ["lang", "chunk"])
-             .groupBy("lang", "term", "block")
-             .agg(F.flatten(F.collect_list("sources")).alias("sources"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).cast("long").alias("docs")))
-    # The number of documents is summed along with the sources' counts, as the one without a source.
-    documents = F.array(F.struct(F.lit(None).cast("string").alias("source"), F.col("docs").alias("n")))
-    return (found.select("lang", "term", F.inline(F.concat("sources", documents)))
-            .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-            .groupBy("lang", "term").agg(F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("docs"),
-                                         F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n")))
-                                         .alias("counts"))
-            .where(F.col("docs") >= min_docs).select("lang", "term", "counts"))
+    chunks = written(chunk_counts(docs, min_docs), "divergence-chunks")
+    distinct = (chunks.groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+                .groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "n_docs")).alias("uses")))
+    terms = written(distinct.select("chunk", "uses", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
+                                    .alias("term")).select("chunk", "term", F.inline("uses")), "divergence-terms")
+    frequent = (terms.groupBy(F.xxhash64("lang", "term").alias("_id")).agg(F.sum("n_docs").alias("most"))
+                .where(F.col("most") >= min_docs).select("_id"))
+    counted = written(
+        terms.withColumn("_id", F.xxhash64("lang", "term")).join(small_side(frequent), "_id", "left_semi")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("most"), F.max("n_docs").alias("least"))
+        .groupBy("lang", "term").agg(F.sum("most").alias("most"), F.sum("least").alias("least"),
+                                     F.collect_list(F.struct("source", "n")).alias("counts"))
+        .where(F.col("most") >= min_docs), "divergence-counts")
+    doubtful = counted.where(F.col("least") < min_docs)
+    parts = written(_matching(terms, doubtful, ["lang", "term"]).select("lang", "term", "chunk").distinct()
+                    .join(doubtful, ["lang", "term"], "left_semi"), "divergence-doubtful")
+    confirmed = (_matching(chunks, parts, ["lang", "chunk"]).join(parts, ["lang", "chunk"])
+                 .select("lang", "term", "block", F.explode("docs").alias("doc")).distinct()
+                 .groupBy("lang", "term").count().where(F.col("count") >= min_docs))
+    return (counted.where(F.col("least") >= min_docs)
+            .unionByName(doubtful.join(confirmed, ["lang", "term"], "left_semi"))
+            .select("lang", "term", "counts"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -170,13 +182,13 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, lang_col: str = "lang
     """
     docs = docs.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(name) for c, name in
                          ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    terms = written(term_counts(docs, min_docs), "divergence-counts")
+    terms = written(term_counts(docs, min_docs), "divergence-kept")
     totals = terms.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = written(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
                      .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total")), "divergence-groups")
     languages = (groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("totals"))
                  .join(terms.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang"))
-    compared = written(terms.join(languages, "lang").select("lang", "term", "counts", "totals", "n_terms").mapInArrow(
+    compared = written(join_groups(terms, languages, ["lang"], "term").select("lang", "term", "counts", "totals", "n_terms").mapInArrow(
         _compare, "lang string, source string, part string, item string, value long"), "divergence-compared")
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = (groups.join(others, "lang").where(F.col("source") != F.col("item"))
