@@ -6,14 +6,14 @@ repeated pairs), and the similarity is ``1 / (1 + d)``. The neighbor's *evidence
 v's ratings of u's target movies, one entry per (target rating of u, rating of v) pair;
 these are the votes that later predict u's held-out ratings.
 
-Plan shape. Pairs that share no movie have no term in the distance and never qualify,
-so the search is an equi-join on movie id between the requested users' ratings and the
-whole rating log, followed by one aggregate per (u, v). The requested side is first
-collapsed to (user, movie, rating, is_target, weight) so repeated rows -- the signed-out
-user 0 rates the same movies over and over -- multiply a weight instead of the join
-output. Spark broadcasts the requested side when its measured size allows and
-otherwise sort-merge joins with adaptive skew splitting of popular movies; the
-per-pair aggregate combines partially on each task before its shuffle.
+Plan shape. Every search keeps only users who share a target movie with u. So the targets
+-- a small share of u's ratings -- are joined with the log first, on movie id; that one
+join gives the evidence and the targets' part of the distance. The history is joined
+after that, and while the pairs found are few, its co-ratings with all other users are
+dropped by a broadcast of those pairs before they are summed or shuffled. Each pair of
+ratings is formed once. The requested side is collapsed to (user, movie, rating,
+is_target, weight), so repeated rows -- the signed-out user 0 rates the same movies over
+and over -- multiply a weight instead of the join output.
 
 The blocked search restricts v to one id block per u; the block is part of the join
 key, so it prunes the join itself rather than filtering its output.
@@ -21,12 +21,12 @@ key, so it prunes the join itself rather than filtering its output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrate import schemas
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
 from kinrate.functions.scoring import similarity_from_distance
+from kinrate.session import stored
 
 
 def requested_side(split: DataFrame) -> DataFrame:
@@ -62,46 +62,71 @@ def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_
             .drop("block"))
 
 
-def pair_distances(co: DataFrame, with_evidence: bool = True,
-                   keys: tuple[str, ...] = ("user_id", "neighbor_id")) -> DataFrame:
-    """One row per (u, v) with distances, pair counts and the neighbor's evidence.
+PAIR = ["user_id", "neighbor_id"]
+# Pairs that are broadcast to filter the history's co-ratings: two ids each, 16 MB in all.
+MAX_BROADCAST_PAIRS = 1_000_000
+
+
+def _sq_difference() -> Column:
+    return F.col("weight") * (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
 
-    * ``sq_distance``: sum of squared differences over all shared rating pairs;
-    * ``sq_distance_history``: the same over u's history ratings only;
-    * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies;
-    * ``evidence``: v's (movie_id, rating) per target pair, sorted (``with_evidence``).
 
-    ``keys`` may add leading grouping columns (a search parameter such as the width).
+def pair_distances(co: DataFrame) -> DataFrame:
+    """One row per (u, v) of ``co``: distances and pair counts, over targets and history.
 
-    The sums are one code-generated hash aggregate over every shared pair, combined
-    partially on each task. Evidence comes only from u's target movies -- a small share
-    of the pairs -- so it is collected in a second aggregate over the target pairs alone
-    and joined back by (u, v); both sides arrive partitioned on (u, v), so the join adds
-    no exchange.
+    * ``sq_distance``: sum of squared differences over all shared rating pairs;
+    * ``sq_distance_history``: the same over u's history ratings only;
+    * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies.
     """
-    w = F.col("weight")
-    diff2 = (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
-    t = F.col("is_target")
-    keys = list(keys)
-    sums = (co.groupBy(*keys)
-            .agg(F.sum(w * diff2).alias("sq_distance"),
-                 F.coalesce(F.sum(F.when(~t, w * diff2)), F.lit(0.0)).alias("sq_distance_history"),
+    t, w, d = F.col("is_target"), F.col("weight"), _sq_difference()
+    return (co.groupBy(*PAIR)
+            .agg(F.sum(d).alias("sq_distance"),
+                 F.coalesce(F.sum(F.when(~t, d)), F.lit(0.0)).alias("sq_distance_history"),
                  F.coalesce(F.sum(F.when(t, w)), F.lit(0)).alias("n_targets"),
                  F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")))
-    if not with_evidence:
-        return sums
-    # Equal (movie, rating) entries of a pair are summed first, so a neighbor who rates
-    # the same movie over and over adds a weight, not list entries, until the final expansion.
-    entries = (co.where(t).groupBy(*keys, "movie_id", "neighbor_rating").agg(F.sum(w).alias("weight"))
-               .groupBy(*keys)
-               .agg(F.collect_list(F.struct(F.col("movie_id"), F.col("neighbor_rating").alias("rating"),
-                                            F.col("weight"))).alias("_ev")))
-    evidence = F.array_sort(F.flatten(F.transform(
-        "_ev", lambda e: F.array_repeat(F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")),
-                                        e["weight"].cast("int")))))
-    empty = F.array().cast(schemas.PAIRS)
-    return (sums.join(entries, keys, "left")
-            .withColumn("evidence", F.coalesce(evidence, empty)).drop("_ev"))
+
+
+def _target_entries(co: DataFrame) -> DataFrame:
+    """Equal (movie, neighbor's rating) entries of each pair as one row with their weight and distance.
+
+    A neighbor who rates one movie over and over adds a weight here, not rows.
+    """
+    return (co.where("is_target").groupBy(*PAIR, "movie_id", F.col("neighbor_rating").alias("rating"))
+            .agg(F.sum("weight").alias("weight"), F.sum(_sq_difference()).alias("sq_distance")))
+
+
+def _with_evidence(entries: DataFrame) -> DataFrame:
+    """(user_id, neighbor_id, sq_distance, n_targets, evidence), evidence repeated by weight and sorted."""
+    repeated = F.flatten(F.transform("_entries", lambda e: F.array_repeat(
+        F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")), e["weight"].cast("int"))))
+    return (entries.groupBy(*PAIR)
+            .agg(F.sum("sq_distance").alias("sq_distance"), F.sum("weight").alias("n_targets"),
+                 F.collect_list(F.struct("movie_id", "rating", "weight")).alias("_entries"))
+            .withColumn("evidence", F.array_sort(repeated)).drop("_entries"))
+
+
+def neighbor_evidence(co: DataFrame) -> DataFrame:
+    """(user_id, neighbor_id, evidence): the neighbor's ratings of the user's target movies,
+    one entry per (target rating of u, rating of v) pair, sorted."""
+    return _with_evidence(_target_entries(co)).select(*PAIR, "evidence")
+
+
+def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=co_ratings) -> DataFrame:
+    """Every (u, v) that share a target movie: the columns of :func:`pair_distances` and the evidence.
+
+    ``meet`` pairs flagged ratings with the log (:func:`co_ratings` or a blocked form of it).
+    The target pairs are stored once in the session's shared folder; the rest stays lazy.
+    """
+    entries = stored(_target_entries(meet(split.where("is_target"), ratings)), "target-pairs")
+    history = meet(split.where(~F.col("is_target")), ratings)
+    if entries.count() <= MAX_BROADCAST_PAIRS:
+        history = history.join(F.broadcast(entries.select(*PAIR).distinct()), PAIR, "left_semi")
+    past = history.groupBy(*PAIR).agg(F.sum(_sq_difference()).alias("_past"), F.sum("weight").alias("_n"))
+    past_distance = F.coalesce("_past", F.lit(0.0))
+    return (_with_evidence(entries).join(past, PAIR, "left")
+            .select(*PAIR, (F.col("sq_distance") + past_distance).alias("sq_distance"),
+                    past_distance.alias("sq_distance_history"), "n_targets",
+                    F.coalesce("_n", F.lit(0)).alias("n_history"), "evidence"))
 
 
 def assign_user_blocks(df: DataFrame, column: str = "user_id", width: int = BLOCK_WIDTH,
@@ -116,12 +141,6 @@ def similarity_scores(distances: DataFrame, distance: str = "sq_distance") -> Da
     return distances.withColumn("similarity", similarity_from_distance(distance))
 
 
-def neighbor_evidence(co: DataFrame) -> DataFrame:
-    """(user_id, neighbor_id, evidence): the neighbor's ratings of the user's target movies,
-    one entry per (target rating of u, rating of v) pair, sorted."""
-    return pair_distances(co).select("user_id", "neighbor_id", "evidence").where(F.size("evidence") > 0)
-
-
 def eligible_neighbors(pairs: DataFrame, require_history: bool = True) -> DataFrame:
     """Pairs that share a target movie, and with ``require_history`` also a history movie."""
     cond = F.col("n_targets") > 0
@@ -143,26 +162,17 @@ def user_similarity(split: DataFrame, ratings: DataFrame, include_targets: bool
     ratings cannot leak into the similarity (it always requires shared history).
     ``require_history=False`` keeps every user who shares a target movie.
     """
-    pairs = eligible_neighbors(pair_distances(co_ratings(split, ratings)),
-                               require_history or not include_targets)
+    pairs = eligible_neighbors(candidate_pairs(split, ratings), require_history or not include_targets)
     return _neighbors(pairs, "sq_distance" if include_targets else "sq_distance_history")
 
 
 def blocked_user_similarity(split: DataFrame, ratings: DataFrame, width: int = BLOCK_WIDTH,
                             blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """Neighbor search within one id block: v in the block ``shift`` after u's, sharing a target."""
-    pairs = eligible_neighbors(pair_distances(blocked_co_ratings(split, ratings, width, blocks, shift)),
-                               require_history=False)
-    return _neighbors(pairs, "sq_distance")
+    def meet(own: DataFrame, log: DataFrame) -> DataFrame:
+        return blocked_co_ratings(own, log, width, blocks, shift)
 
-
-def all_pairs(split: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The pair table of every (u, v) sharing a movie: distances, counts and evidence.
-
-    Every strategy's neighbors are a filter of this one table, so a job that needs
-    several strategies joins the log once.
-    """
-    return pair_distances(co_ratings(split, ratings))
+    return _neighbors(candidate_pairs(split, ratings, meet), "sq_distance")
 
 
 def neighbors_from_pairs(pairs: DataFrame, strategy: str = "exhaustive", width: int = BLOCK_WIDTH,
@@ -181,22 +191,10 @@ def neighbors_from_pairs(pairs: DataFrame, strategy: str = "exhaustive", width:
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def blocked_sweep(split: DataFrame, ratings: DataFrame, widths: tuple[int, ...],
-                  blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
-    """Blocked neighbors for several block widths from one join: (width, user_id, neighbor_id,
-    similarity, evidence).
-
-    Both sides carry one row per width with that width's block, and the join key is
-    (movie, width, block); the join output is the sum of the blocked searches, far
-    less than the all-pairs join.
-    """
-    w = F.explode(F.array(*[F.lit(x).cast("bigint") for x in widths])).alias("width")
-    left = (requested_side(split).select("*", w)
-            .withColumn("block", shifted_block(user_block("user_id", F.col("width"), blocks), shift, blocks)))
-    right = (_log_side(ratings).select("*", w)
-             .withColumn("block", user_block("neighbor_id", F.col("width"), blocks)))
-    co = (left.join(right, ["movie_id", "width", "block"])
-          .where(F.col("user_id") != F.col("neighbor_id")).drop("block"))
-    pairs = eligible_neighbors(pair_distances(co, keys=("width", "user_id", "neighbor_id")), False)
-    return pairs.select("width", "user_id", "neighbor_id",
-                        similarity_from_distance("sq_distance").alias("similarity"), "evidence")
+def blocked_sweep(pairs: DataFrame, widths: tuple[int, ...], blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
+    """Blocked neighbors for several block widths from one pair table: (width, user_id, neighbor_id,
+    similarity, evidence). A pair has a row for each width that puts v in the block after u's."""
+    met = [F.when(user_block("neighbor_id", w, blocks) == shifted_block(user_block("user_id", w, blocks), shift, blocks),
+                  F.lit(w).cast("bigint")) for w in widths]
+    return (pairs.select("*", F.explode(F.array_compact(F.array(*met))).alias("width"))
+            .select("width", *PAIR, similarity_from_distance("sq_distance").alias("similarity"), "evidence"))

@@ -23,7 +23,7 @@ from kinrate.operators import profiles as pf
 from kinrate.operators import stats
 from kinrate.operators.predict import predict_ratings as predict_from_neighbors
 from kinrate.operators.predict import vote_statistics
-from kinrate.operators.similarity import all_pairs, blocked_sweep, neighbors_from_pairs
+from kinrate.operators.similarity import blocked_sweep, candidate_pairs, neighbors_from_pairs
 from kinrate.operators.similarity import (
     user_similarity as exhaustive_search,
 )
@@ -169,7 +169,7 @@ def _target_scores(spark: SparkSession, data_dir: str, strategy: str = "exhausti
 
 def _both_searches(spark: SparkSession, data_dir: str, split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exhaustive and blocked neighbors from one pair table (the log is joined once)."""
-    pairs = materialize(all_pairs(split, I.ratings(spark, data_dir)))
+    pairs = materialize(candidate_pairs(split, I.ratings(spark, data_dir)))
     return neighbors_from_pairs(pairs, "exhaustive"), neighbors_from_pairs(pairs, "blocked")
 
 
@@ -254,9 +254,9 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocked-chain accuracy and coverage for several block widths, from one join."""
-    split = I.holdout_split(spark, data_dir)
-    neighbors = blocked_sweep(split, I.ratings(spark, data_dir), SWEEP_WIDTHS)
+    """Blocked-chain accuracy and coverage for several block widths, from one pair table."""
+    split = materialize(I.holdout_split(spark, data_dir))
+    neighbors = blocked_sweep(candidate_pairs(split, I.ratings(spark, data_dir)), SWEEP_WIDTHS)
     votes = neighbors.select("width", "user_id", "similarity", F.inline("evidence"))
     preds = (votes.groupBy("width", "user_id", "movie_id")
              .agg(F.sum(F.col("similarity") * F.col("rating")).alias("_num"), F.sum("similarity").alias("_den"))

@@ -79,3 +79,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str):
+    """Write ``df`` as Parquet to a new folder of ``job`` and read it back.
+
+    Like :func:`materialize`, but Spark then knows the measured size, and so broadcasts the
+    table in a join exactly when it is small.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -73,7 +73,7 @@ def test_evidence_scores_and_scoring_steps_on_the_golden_case(spark, tmp_path):
                 for r in sim.neighbor_evidence(co).collect()}
     assert evidence[(1, 2)] == [("10", 5.0)]
     assert (1, 264943) not in evidence  # shares only history movies
-    scored = sim.similarity_scores(sim.pair_distances(co, with_evidence=False))
+    scored = sim.similarity_scores(sim.pair_distances(co))
     sims = {(r.user_id, r.neighbor_id): r.similarity for r in scored.collect()}
     assert math.isclose(sims[(1, 264943)], 1 / 2) and math.isclose(sims[(2400000, 264943)], 1 / 6)
     aligned = spark.createDataFrame([(1, "a", 2.5, 4.0), (1, "b", 0.0, 1.0)],
