@@ -40,31 +40,33 @@ def _log_side(ratings: DataFrame) -> DataFrame:
                           F.col("rating").alias("neighbor_rating"))
 
 
+def _meet(own: DataFrame, ratings: DataFrame) -> DataFrame:
+    return own.join(_log_side(ratings), "movie_id").where(F.col("user_id") != F.col("neighbor_id"))
+
+
+def _meet_block(own: DataFrame, ratings: DataFrame, width: int, blocks: int, shift: int) -> DataFrame:
+    own = own.withColumn("block", shifted_block(user_block("user_id", width, blocks), shift, blocks))
+    log = _log_side(ratings).withColumn("block", user_block("neighbor_id", width, blocks))
+    return own.join(log, ["movie_id", "block"]).where(F.col("user_id") != F.col("neighbor_id")).drop("block")
+
+
 def co_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every (u, v, movie) where requested u and another user v rated the same movie.
 
     Columns: user_id, neighbor_id, movie_id, rating, neighbor_rating, is_target, weight.
     """
-    left = requested_side(split)
-    right = _log_side(ratings)
-    return (left.join(right, "movie_id")
-            .where(F.col("user_id") != F.col("neighbor_id")))
+    return _meet(requested_side(split), ratings)
 
 
 def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_WIDTH,
                        blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """As :func:`co_ratings`, but v only from the block ``shift`` after u's block."""
-    left = (requested_side(split)
-            .withColumn("block", shifted_block(user_block("user_id", width, blocks), shift, blocks)))
-    right = _log_side(ratings).withColumn("block", user_block("neighbor_id", width, blocks))
-    return (left.join(right, ["movie_id", "block"])
-            .where(F.col("user_id") != F.col("neighbor_id"))
-            .drop("block"))
+    return _meet_block(requested_side(split), ratings, width, blocks, shift)
 
 
 PAIR = ["user_id", "neighbor_id"]
-# Pairs that are broadcast to filter the history's co-ratings: two ids each, 16 MB in all.
-MAX_BROADCAST_PAIRS = 1_000_000
+# Pairs that are broadcast to filter the history's co-ratings: 64 bits each, 16 MB in all.
+MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def _sq_difference() -> Column:
@@ -111,16 +113,20 @@ def neighbor_evidence(co: DataFrame) -> DataFrame:
     return _with_evidence(_target_entries(co)).select(*PAIR, "evidence")
 
 
-def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=co_ratings) -> DataFrame:
+def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=_meet) -> DataFrame:
     """Every (u, v) that share a target movie: the columns of :func:`pair_distances` and the evidence.
 
-    ``meet`` pairs flagged ratings with the log (:func:`co_ratings` or a blocked form of it).
-    The target pairs are stored once in the session's shared folder; the rest stays lazy.
+    ``meet`` pairs the requested side with the log. The requested side and the target pairs are
+    stored once in the session's shared folder, so Spark knows their sizes and broadcasts them
+    where they are small; the rest stays lazy.
     """
-    entries = stored(_target_entries(meet(split.where("is_target"), ratings)), "target-pairs")
-    history = meet(split.where(~F.col("is_target")), ratings)
+    own = stored(requested_side(split), "requested-ratings")
+    entries = stored(_target_entries(meet(own, ratings)), "target-pairs")
+    history = meet(own.where(~F.col("is_target")), ratings)
     if entries.count() <= MAX_BROADCAST_PAIRS:
-        history = history.join(F.broadcast(entries.select(*PAIR).distinct()), PAIR, "left_semi")
+        # By a hash, whose single key is quick to look up; a pair let through by chance finds no entry below.
+        found = F.broadcast(entries.select(F.xxhash64(*PAIR).alias("_pair")).distinct())
+        history = history.withColumn("_pair", F.xxhash64(*PAIR)).join(found, "_pair", "left_semi")
     past = history.groupBy(*PAIR).agg(F.sum(_sq_difference()).alias("_past"), F.sum("weight").alias("_n"))
     past_distance = F.coalesce("_past", F.lit(0.0))
     return (_with_evidence(entries).join(past, PAIR, "left")
@@ -170,7 +176,7 @@ def blocked_user_similarity(split: DataFrame, ratings: DataFrame, width: int = B
                             blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """Neighbor search within one id block: v in the block ``shift`` after u's, sharing a target."""
     def meet(own: DataFrame, log: DataFrame) -> DataFrame:
-        return blocked_co_ratings(own, log, width, blocks, shift)
+        return _meet_block(own, log, width, blocks, shift)
 
     return _neighbors(candidate_pairs(split, ratings, meet), "sq_distance")
 
