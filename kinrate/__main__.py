@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session()
     more = {"run_dir": args.run_dir} if args.run_dir else {}
+    if more and "run_dir" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} keeps no progress, so it takes no --run-dir")
     table[args.job](spark, args.data_dir, **more).write.mode("errorifexists").parquet(args.out_dir)
 
 

@@ -73,10 +73,35 @@ def format_rating(c: Column | str) -> Column:
     return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
 
 
+# Characters with a meaning in the text formats, and white space, which readers trim.
+RESERVED = ",:+ \t\n\v\f\r"
+
+
+def escape_id(c: Column | str) -> Column:
+    """A movie id as the text formats carry it: reserved characters as ``%`` and their hexadecimal code.
+
+    Ids without such characters stay as they are; the empty id is a lone ``%``.
+    """
+    c = _col(c)
+    text = F.replace(c, F.lit("%"), F.lit("%25"))
+    for char in RESERVED:
+        text = F.replace(text, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.when(c == "", "%").when(c.rlike(r"[%,:+\s]"), text).otherwise(c)
+
+
+def unescape_id(c: Column | str) -> Column:
+    """The movie id that :func:`escape_id` wrote."""
+    c = _col(c)
+    text = c
+    for char in RESERVED + "%":  # the sign itself comes last, so nothing is decoded twice
+        text = F.replace(text, F.lit(f"%{ord(char):02X}"), F.lit(char))
+    return F.when(c == "%", "").when(c.contains("%"), text).otherwise(c)
+
+
 def pairs_text(pairs: Column | str, sep: str) -> Column:
     """Join an array of (movie_id, rating) structs as ``movie:rating`` items."""
     return F.array_join(
-        F.transform(_col(pairs), lambda p: F.concat(p["movie_id"], F.lit(":"), format_rating(p["rating"]))),
+        F.transform(_col(pairs), lambda p: F.concat(escape_id(p["movie_id"]), F.lit(":"), format_rating(p["rating"]))),
         sep,
     )
 
@@ -85,16 +110,20 @@ def pairs_text(pairs: Column | str, sep: str) -> Column:
 PAIR = "^[^:]+:" + DECIMAL[1:]
 
 
-def parse_pairs(items: Column) -> tuple[Column, Column]:
-    """Parse an array of ``movie:rating`` strings.
+def parse_pairs(items: Column, escaped: bool = False) -> tuple[Column, Column]:
+    """Parse an array of ``movie:rating`` strings, whose movie ids may be ``escaped``.
 
     Returns ``(pairs, all_valid)``: the array of (movie_id, rating) structs in input
     order, and whether every item had exactly one colon, a non-empty movie and a
     decimal rating. One regular-expression test and two substring cuts per item.
     """
+    def movie(s: Column) -> Column:
+        found = F.substring_index(s, ":", 1)
+        return unescape_id(found) if escaped else found
+
     parsed = F.transform(
         items,
-        lambda s: F.struct(F.substring_index(s, ":", 1).alias("movie_id"),
+        lambda s: F.struct(movie(s).alias("movie_id"),
                            F.substring_index(s, ":", -1).try_cast("double").alias("rating")))
     ok = F.forall(items, lambda s: s.rlike(PAIR))
     return parsed, ok

@@ -19,6 +19,7 @@ from kinrate.functions.parsing import (
     parse_pairs,
     split_fields,
     strip_ws,
+    unescape_id,
 )
 from kinrate.functions.scoring import round_half_up
 
@@ -42,8 +43,23 @@ def classify_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return out.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_fields")
 
 
-def classify_prediction_lines(lines: DataFrame, value: str = "value", special: bool = False) -> DataFrame:
-    """Parse ``user:movie,prediction`` lines.
+def classify_request_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Parse ``user,movie,movie,...`` lines.
+
+    Split on commas, fields trimmed. The first field must be an ASCII integer user; an empty one
+    makes the line malformed. ``movie_ids`` keeps the later non-empty fields in line order.
+    """
+    f = F.col("_fields")
+    return (lines
+            .withColumn("_fields", F.transform(F.split(value, ","), strip_ws))
+            .withColumn("user_id", parse_long(F.get(f, 0)))
+            .withColumn("movie_ids", F.filter(F.slice(f, F.lit(2), F.size(f)), lambda s: F.length(s) > 0))
+            .withColumn("is_valid", F.col("user_id").isNotNull()).drop("_fields"))
+
+
+def classify_prediction_lines(lines: DataFrame, value: str = "value", special: bool = False,
+                              escaped: bool = False) -> DataFrame:
+    """Parse ``user:movie,prediction`` lines; ``escaped`` ones hold movie ids as this library writes them.
 
     Surrounding white space is ignored. The key must hold exactly one colon, an ASCII
     integer user and a non-empty movie; the prediction must be a decimal number. Fields
@@ -59,14 +75,16 @@ def classify_prediction_lines(lines: DataFrame, value: str = "value", special: b
     ok = ((F.size(f) >= 2) & (F.size(k) == 2) & F.col("user_id").isNotNull()
           & (F.length("movie_id") > 0) & F.col("prediction").isNotNull())
     out = out.withColumn("is_valid", F.coalesce(ok, F.lit(False))).drop("_fields", "_key")
+    if escaped:
+        out = out.withColumn("movie_id", unescape_id("movie_id"))
     if special:
         # A NaN prediction is how a weightless (null) prediction was written.
         out = out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
     return out
 
 
-def classify_neighbor_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Parse ``user,neighbor,similarity,movie:rating,...`` lines.
+def classify_neighbor_lines(lines: DataFrame, value: str = "value", escaped: bool = False) -> DataFrame:
+    """Parse ``user,neighbor,similarity,movie:rating,...`` lines; ``escaped`` as for prediction lines.
 
     Split on commas with empty trailing fields dropped, fields trimmed. Valid with at
     least three fields, ASCII integer user and neighbor, a finite decimal similarity and
@@ -75,7 +93,7 @@ def classify_neighbor_lines(lines: DataFrame, value: str = "value") -> DataFrame
     """
     f = F.col("_fields")
     rest = F.slice(f, F.lit(4), F.greatest(F.size(f) - 3, F.lit(0)))
-    pairs, pairs_ok = parse_pairs(rest)
+    pairs, pairs_ok = parse_pairs(rest, escaped)
     out = (lines
            .withColumn("_fields", split_fields(value))
            .withColumn("user_id", parse_long(F.get(f, 0)))
@@ -127,6 +145,7 @@ def rejected_rows(classified: DataFrame, columns: list[str]) -> DataFrame:
     return classified.where(~F.col("is_valid")).select(*columns)
 
 
+REQUEST_LINE_COLUMNS = ["line_id", "received_at", "user_id", "movie_ids"]
 RATING_LINE_COLUMNS = ["line_id", "shard", "user_id", "movie_id", "rating"]
 PREDICTION_LINE_COLUMNS = ["line_id", "shard", "user_id", "movie_id", "prediction"]
 NEIGHBOR_LINE_COLUMNS = ["line_id", "user_id", "neighbor_id", "similarity", "evidence"]
@@ -140,6 +159,12 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_rows(c, RATING_LINE_COLUMNS), rejected_rows(c, ["line_id", "shard", "value"])
 
 
+def parse_request_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid typed requests, quarantine) of a request-lines table."""
+    c = classify_request_lines(lines)
+    return valid_rows(c, REQUEST_LINE_COLUMNS), rejected_rows(c, ["line_id", "received_at", "value"])
+
+
 def parse_prediction_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed predictions, quarantine) of a prediction-lines table."""
     c = classify_prediction_lines(lines)
