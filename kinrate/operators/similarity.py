@@ -40,11 +40,13 @@ def _log_side(ratings: DataFrame) -> DataFrame:
                           F.col("rating").alias("neighbor_rating"))
 
 
-def _meet(own: DataFrame, ratings: DataFrame) -> DataFrame:
+def meet_log(own: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The requested side paired with every other user's ratings of the same movies."""
     return own.join(_log_side(ratings), "movie_id").where(F.col("user_id") != F.col("neighbor_id"))
 
 
-def _meet_block(own: DataFrame, ratings: DataFrame, width: int, blocks: int, shift: int) -> DataFrame:
+def meet_block(own: DataFrame, ratings: DataFrame, width: int, blocks: int, shift: int) -> DataFrame:
+    """As :func:`meet_log`, with users of one id block only."""
     own = own.withColumn("block", shifted_block(user_block("user_id", width, blocks), shift, blocks))
     log = _log_side(ratings).withColumn("block", user_block("neighbor_id", width, blocks))
     return own.join(log, ["movie_id", "block"]).where(F.col("user_id") != F.col("neighbor_id")).drop("block")
@@ -55,13 +57,13 @@ def co_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Columns: user_id, neighbor_id, movie_id, rating, neighbor_rating, is_target, weight.
     """
-    return _meet(requested_side(split), ratings)
+    return meet_log(requested_side(split), ratings)
 
 
 def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_WIDTH,
                        blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """As :func:`co_ratings`, but v only from the block ``shift`` after u's block."""
-    return _meet_block(requested_side(split), ratings, width, blocks, shift)
+    return meet_block(requested_side(split), ratings, width, blocks, shift)
 
 
 PAIR = ["user_id", "neighbor_id"]
@@ -69,7 +71,7 @@ PAIR = ["user_id", "neighbor_id"]
 MAX_BROADCAST_PAIRS = 2_000_000
 
 
-def _sq_difference() -> Column:
+def sq_difference() -> Column:
     return F.col("weight") * (F.col("rating") - F.col("neighbor_rating")) * (F.col("rating") - F.col("neighbor_rating"))
 
 
@@ -80,7 +82,7 @@ def pair_distances(co: DataFrame) -> DataFrame:
     * ``sq_distance_history``: the same over u's history ratings only;
     * ``n_targets`` / ``n_history``: shared pairs on u's target / history movies.
     """
-    t, w, d = F.col("is_target"), F.col("weight"), _sq_difference()
+    t, w, d = F.col("is_target"), F.col("weight"), sq_difference()
     return (co.groupBy(*PAIR)
             .agg(F.sum(d).alias("sq_distance"),
                  F.coalesce(F.sum(F.when(~t, d)), F.lit(0.0)).alias("sq_distance_history"),
@@ -88,13 +90,13 @@ def pair_distances(co: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(~t, w)), F.lit(0)).alias("n_history")))
 
 
-def _target_entries(co: DataFrame) -> DataFrame:
+def target_entries(co: DataFrame) -> DataFrame:
     """Equal (movie, neighbor's rating) entries of each pair as one row with their weight and distance.
 
     A neighbor who rates one movie over and over adds a weight here, not rows.
     """
     return (co.where("is_target").groupBy(*PAIR, "movie_id", F.col("neighbor_rating").alias("rating"))
-            .agg(F.sum("weight").alias("weight"), F.sum(_sq_difference()).alias("sq_distance")))
+            .agg(F.sum("weight").alias("weight"), F.sum(sq_difference()).alias("sq_distance")))
 
 
 def _with_evidence(entries: DataFrame) -> DataFrame:
@@ -110,10 +112,22 @@ def _with_evidence(entries: DataFrame) -> DataFrame:
 def neighbor_evidence(co: DataFrame) -> DataFrame:
     """(user_id, neighbor_id, evidence): the neighbor's ratings of the user's target movies,
     one entry per (target rating of u, rating of v) pair, sorted."""
-    return _with_evidence(_target_entries(co)).select(*PAIR, "evidence")
+    return _with_evidence(target_entries(co)).select(*PAIR, "evidence")
 
 
-def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=_meet) -> DataFrame:
+def among_pairs(co: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most rows of ``co`` whose pair isn't in the stored table ``found``, while that has few rows.
+
+    The pairs are broadcast as hashes, a single key that is quick to look up. A pair let through by
+    chance does no harm where the caller joins with ``found`` afterwards.
+    """
+    if found.count() > MAX_BROADCAST_PAIRS:
+        return co
+    pairs = F.broadcast(found.select(F.xxhash64(*keys).alias("_pair")).distinct())
+    return co.withColumn("_pair", F.xxhash64(*keys)).join(pairs, "_pair", "left_semi").drop("_pair")
+
+
+def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=meet_log) -> DataFrame:
     """Every (u, v) that share a target movie: the columns of :func:`pair_distances` and the evidence.
 
     ``meet`` pairs the requested side with the log. The requested side and the target pairs are
@@ -121,13 +135,9 @@ def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=_meet) -> DataFra
     where they are small; the rest stays lazy.
     """
     own = stored(requested_side(split), "requested-ratings")
-    entries = stored(_target_entries(meet(own, ratings)), "target-pairs")
-    history = meet(own.where(~F.col("is_target")), ratings)
-    if entries.count() <= MAX_BROADCAST_PAIRS:
-        # By a hash, whose single key is quick to look up; a pair let through by chance finds no entry below.
-        found = F.broadcast(entries.select(F.xxhash64(*PAIR).alias("_pair")).distinct())
-        history = history.withColumn("_pair", F.xxhash64(*PAIR)).join(found, "_pair", "left_semi")
-    past = history.groupBy(*PAIR).agg(F.sum(_sq_difference()).alias("_past"), F.sum("weight").alias("_n"))
+    entries = stored(target_entries(meet(own, ratings)), "target-pairs")
+    history = among_pairs(meet(own.where(~F.col("is_target")), ratings), entries, PAIR)
+    past = history.groupBy(*PAIR).agg(F.sum(sq_difference()).alias("_past"), F.sum("weight").alias("_n"))
     past_distance = F.coalesce("_past", F.lit(0.0))
     return (_with_evidence(entries).join(past, PAIR, "left")
             .select(*PAIR, (F.col("sq_distance") + past_distance).alias("sq_distance"),
@@ -176,7 +186,7 @@ def blocked_user_similarity(split: DataFrame, ratings: DataFrame, width: int = B
                             blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """Neighbor search within one id block: v in the block ``shift`` after u's, sharing a target."""
     def meet(own: DataFrame, log: DataFrame) -> DataFrame:
-        return _meet_block(own, log, width, blocks, shift)
+        return meet_block(own, log, width, blocks, shift)
 
     return _neighbors(candidate_pairs(split, ratings, meet), "sq_distance")
 

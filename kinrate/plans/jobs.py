@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
 from kinrate.functions.scoring import TENTH_GUARD, is_hit, mean_or_nan
-from kinrate.operators import approx, factorization, graph, recommend
+from kinrate.operators import approx, factorization, graph, recommend, what_if
 from kinrate.operators import evaluate as ev
 from kinrate.operators import profiles as pf
 from kinrate.operators import stats
 from kinrate.operators.predict import predict_ratings as predict_from_neighbors
-from kinrate.operators.predict import vote_statistics
+from kinrate.operators.predict import vote_statistics, weighted_votes
 from kinrate.operators.similarity import blocked_sweep, candidate_pairs, neighbors_from_pairs
 from kinrate.operators.similarity import (
     user_similarity as exhaustive_search,
 )
 from kinrate.plans import chain, resumable
 from kinrate.plans import inputs as I
-from kinrate.session import materialize, new_run_dir
+from kinrate.session import materialize, new_run_dir, stored
 from kinrate.sources import lines as L
 from kinrate.sources import text
 from kinrate.sources.tables import read_table
@@ -487,6 +487,12 @@ def load_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, "load_rating_lines", valid, bad)
 
 
+def load_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw request lines -> typed requests; malformed lines to a quarantine table."""
+    valid, bad = L.parse_request_lines(read_table(spark, data_dir, "request_lines"))
+    return _load(spark, "load_request_lines", valid, bad)
+
+
 def load_prediction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prediction lines -> typed rows; malformed lines to a quarantine table."""
     valid, bad = I.parsed_prediction_lines(spark, data_dir)
@@ -775,3 +781,62 @@ def neighbor_lines_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return (stored.join(recomputed, ["user_id", "neighbor_id"], "full")
             .select("user_id", "neighbor_id", F.coalesce("stored_lines", F.lit(0)).alias("stored_lines"),
                     "stored_similarity", "recomputed_similarity", status.alias("status")))
+
+
+def user_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History size, neighbor count and mean relative error per requested user, to see whom the method fails.
+
+    Users without ratings have no row; a user without targets has n = 0 and a NaN error.
+    """
+    split = materialize(I.holdout_split(spark, data_dir))
+    neighbors = materialize(exhaustive_search(split, I.ratings(spark, data_dir)))
+    scored = ev.score(ev.align_predictions(predict_from_neighbors(neighbors), pf.target_actuals(split), missing="targets"))
+    per_user = scored.groupBy("user_id").agg(F.count("*").alias("n"), F.count_if("has_prediction").alias("predicted"),
+                                             F.sum("relative_error").alias("error"))
+    return (split.groupBy("user_id").agg(F.count_if(~F.col("is_target")).alias("n_history"))
+            .join(neighbors.groupBy("user_id").agg(F.count("*").alias("neighbors")), "user_id", "left")
+            .join(per_user, "user_id", "left").na.fill(0, ["neighbors", "n", "predicted"])
+            .select("user_id", "n_history", "neighbors", "n", "predicted",
+                    mean_or_nan("error", "n").alias("mean_relative_error")))
+
+
+# ------------------------------------------------------------------ raw text in, other states of the log
+
+def evaluate_text_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw text lines: per held-out rating its votes, prediction, actual and hit.
+
+    The rating lines of all shards are one input, and each user's last valid request line counts.
+    Malformed lines of both kinds are quarantined. Profiles, neighbors, predictions and both metric
+    lines are written as text.
+    """
+    out = new_run_dir(spark, "evaluate_text_inputs")
+    ratings, bad_ratings = I.parsed_rating_lines(spark, data_dir)
+    requests, bad_requests = L.parse_request_lines(read_table(spark, data_dir, "request_lines"))
+    bad_ratings.write.parquet(os.path.join(out, "quarantine", "ratings"))
+    bad_requests.write.parquet(os.path.join(out, "quarantine", "requests"))
+    ratings = stored(ratings.select("user_id", "movie_id", "rating"), "parsed-ratings")
+    profiles = chain.run_profiles(spark, ratings, requests, out, order_by="line_id")
+    neighbors = chain.run_neighbors(spark, profiles, ratings, out)
+    predictions = chain.run_predictions(spark, neighbors, out)
+    actuals = pf.held_out_ratings(profiles)
+    chain.run_scores(spark, predictions, actuals, out)
+    votes = weighted_votes(neighbors).groupBy(*ev.KEYS).agg(F.count("*").alias("votes"))
+    return (ev.score(ev.align_predictions(predictions, actuals, missing="targets")).join(votes, ev.KEYS, "left")
+            .select(*ev.KEYS, F.coalesce("votes", F.lit(0)).alias("votes"), "prediction", "actual", "is_hit"))
+
+
+def batch_prediction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the raw rating batch would change each held-out prediction, before the batch is accepted.
+
+    Malformed lines are quarantined; the rating log stays as it is.
+    """
+    batch, bad = I.parsed_rating_lines(spark, data_dir)
+    bad.write.parquet(os.path.join(new_run_dir(spark, "batch_prediction_shift"), "quarantine"))
+    batch = stored(batch.select("user_id", "movie_id", "rating"), "parsed-ratings")
+    return what_if.prediction_shift(I.ratings(spark, data_dir), batch, I.latest(spark, data_dir))
+
+
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past request answered with only the ratings given by then, beside what the user rated later."""
+    requests, _ = L.parse_request_lines(read_table(spark, data_dir, "request_lines"))
+    return what_if.replay(requests, I.rating_log(spark, data_dir))

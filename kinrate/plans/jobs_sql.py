@@ -502,7 +502,75 @@ SELECT coalesce(st.user_id, rc.user_id) AS user_id, coalesce(st.neighbor_id, rc.
 FROM st FULL OUTER JOIN rc ON st.user_id = rc.user_id AND st.neighbor_id = rc.neighbor_id""")
 
 # Queries whose result is all scalar columns, by job name.
+# ---------------------------------------------------------------- raw text in, other states of the log
+
+USER_ERROR_PROFILE = _chain() + """
+SELECT s.user_id, s.n_history, coalesce(k.neighbors, 0) AS neighbors, coalesce(e.n, 0) AS n,
+       coalesce(e.predicted, 0) AS predicted, coalesce(e.error / e.n, 'NaN'::DOUBLE) AS mean_relative_error
+FROM (SELECT user_id, count(*) FILTER (WHERE NOT is_target) AS n_history FROM split GROUP BY user_id) s
+LEFT JOIN (SELECT user_id, count(*) AS neighbors FROM nb GROUP BY user_id) k ON k.user_id = s.user_id
+LEFT JOIN (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE has_prediction) AS predicted,
+                  sum(relative_error) AS error FROM sc GROUP BY user_id) e ON e.user_id = s.user_id"""
+
+_REQUEST_LINES = f"""
+rq AS (SELECT line_id, received_at, list_transform(string_split(value, ','),
+              lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS f FROM request_lines),
+rqv AS (SELECT line_id, received_at, TRY_CAST(f[1] AS BIGINT) AS user_id, list_filter(f[2:], lambda x: x <> '') AS movie_ids
+        FROM rq WHERE regexp_full_match(f[1], '{INT}') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)"""
+LOAD_REQUEST_LINES = "WITH " + _REQUEST_LINES + "\nSELECT * FROM rqv"
+
+_LOG = "SELECT user_id, movie_id, rating FROM movie_ratings WHERE rating IS NOT NULL"
+_LATEST = "SELECT user_id, arg_max(movie_ids, line_no) AS movie_ids FROM rating_requests GROUP BY user_id"
+
+EVALUATE_TEXT_INPUTS = ("WITH " + _RATING_LINES + "," + _REQUEST_LINES + "," + _BASE
+                        .replace(_LOG, "SELECT user_id, movie_id, rating FROM rlv")
+                        .replace(_LATEST, "SELECT user_id, arg_max(movie_ids, line_id) AS movie_ids FROM rqv GROUP BY user_id")
+                        + _search() + _TARGET_SCORES + """
+SELECT sc.user_id, sc.movie_id, coalesce(v.votes, 0) AS votes, sc.prediction, sc.actual, sc.is_hit
+FROM sc LEFT JOIN (SELECT user_id, movie_id, count(*) AS votes FROM votes GROUP BY user_id, movie_id) v
+  ON v.user_id = sc.user_id AND v.movie_id = sc.movie_id""")
+
+
+def _voted(extra: str) -> str:
+    """Predictions with their number of votes, over the log and ``extra`` ratings."""
+    return ("(WITH " + _BASE.replace(_LOG, _LOG + extra) + _search() + """
+SELECT user_id, movie_id, sum(similarity * rating) / sum(similarity) AS p, count(*) AS n
+FROM votes GROUP BY user_id, movie_id)""")
+
+
+BATCH_PREDICTION_SHIFT = "WITH " + _RATING_LINES + f"""
+SELECT coalesce(b.user_id, a.user_id) AS user_id, coalesce(b.movie_id, a.movie_id) AS movie_id,
+       b.p AS before, a.p AS after, coalesce(b.n, 0) AS votes_before, coalesce(a.n, 0) AS votes_after
+FROM {_voted('')} b
+FULL JOIN {_voted(' UNION ALL SELECT user_id, movie_id, rating FROM rlv')} a
+  ON b.user_id = a.user_id AND b.movie_id = a.movie_id"""
+
+REPLAY_REQUESTS = "WITH " + _REQUEST_LINES + """,
+r AS (SELECT * FROM movie_ratings WHERE isfinite(rating) AND rated_at IS NOT NULL),
+asked AS (
+  SELECT DISTINCT q.line_id, q.received_at, q.user_id, q.movie_id
+  FROM (SELECT line_id, received_at, user_id, unnest(movie_ids) AS movie_id FROM rqv) q
+  WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = q.user_id AND r.movie_id = q.movie_id
+                    AND r.rated_at <= q.received_at)),
+sim AS (
+  SELECT q.line_id, v.user_id AS neighbor_id, 1 / (1 + sum((u.rating - v.rating) * (u.rating - v.rating))) AS s
+  FROM rqv q JOIN r u ON u.user_id = q.user_id AND u.rated_at <= q.received_at
+  JOIN r v ON v.movie_id = u.movie_id AND v.user_id <> u.user_id AND v.rated_at <= q.received_at
+  GROUP BY q.line_id, v.user_id),
+p AS (
+  SELECT a.line_id, a.movie_id, count(*) AS votes, sum(s * v.rating) / sum(s) AS prediction
+  FROM asked a JOIN r v ON v.movie_id = a.movie_id AND v.rated_at <= a.received_at
+  JOIN sim ON sim.line_id = a.line_id AND sim.neighbor_id = v.user_id GROUP BY a.line_id, a.movie_id)
+SELECT a.line_id, a.user_id, a.movie_id, coalesce(p.votes, 0) AS votes, p.prediction,
+       (SELECT arg_min(l.rating, (l.rated_at, -l.rating)) FROM r l
+        WHERE l.user_id = a.user_id AND l.movie_id = a.movie_id AND l.rated_at > a.received_at) AS actual
+FROM asked a LEFT JOIN p ON p.line_id = a.line_id AND p.movie_id = a.movie_id"""
+
 SCALAR = {
+    "user_error_profile": USER_ERROR_PROFILE,
+    "evaluate_text_inputs": EVALUATE_TEXT_INPUTS,
+    "batch_prediction_shift": BATCH_PREDICTION_SHIFT,
+    "replay_requests": REPLAY_REQUESTS,
     "predict_ratings": PREDICT_RATINGS,
     "estimate_error": ESTIMATE_ERROR,
     "estimate_hits": ESTIMATE_HITS,
@@ -564,6 +632,7 @@ SCALAR = {
 
 # Queries with array columns; compared after sorting the arrays' entries.
 NESTED = {
+    "load_request_lines": LOAD_REQUEST_LINES,
     "build_profiles": BUILD_PROFILES,
     "user_similarity": USER_SIMILARITY,
     "blocked_user_similarity": BLOCKED_USER_SIMILARITY,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["movie_ratings", "rating_requests", "rating_lines", "prediction_lines", "neighbor_lines",
-          "eval_partials", "movie_titles"]
+          "eval_partials", "movie_titles", "request_lines"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
