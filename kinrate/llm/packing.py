@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -30,7 +31,8 @@ from kinrate.sources.tables import read_table
 SEQUENCE = 2048
 WINDOW_SEQUENCES = 64
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 250_000  # about 50 MB in each Python worker
+MAX_REMEMBERED = 250_000  # words, about 50 MB in each Python worker
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Characters that every Unicode version treats alike and that normalisation leaves in place.
 USUAL = re.compile(r"[!-~¡-ſ‐-‧]*")
@@ -60,21 +62,38 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _new_word(self, word: str) -> bytes:
+    def _letters(self, word: str) -> bytes:
+        """The ids of one pre-token in lower case."""
+        if not word.isascii():
+            word = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._letters(word.lower())
+        stem = word.rstrip(SIGNS)
+        if stem != word and stem.isalpha():  # signs after letters are a pre-token of their own
+            return self._word(stem) + self._word(word[len(stem):])
         if USUAL.fullmatch(word) and "<|" not in word:
-            ids = [t.id for p in PRE_TOKEN.findall(word.lower())
-                   for t in self.model.tokenize(p.encode("utf-8").decode("latin-1").translate(self.letters))]
-            found = np.array(ids, dtype="<u4").tobytes()
-        else:
-            found = self._library(word)
-        if len(word) <= 40:
-            if len(self.words) >= MAX_REMEMBERED:
-                self.words.clear()
-            self.words[word] = found
+            return b"".join(map(self._letters, PRE_TOKEN.findall(word.lower())))
+        return self._library(word)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of one word. When half of the memory is full, words not met since its last turn are forgotten."""
+        found = self.words.get(word)
+        if found is None:
+            found = self.older.get(word)
+            if found is None:
+                found = self._encode_word(word)
+            if len(word) <= 40:
+                if len(self.words) >= MAX_REMEMBERED // 2:
+                    self.older, self.words = self.words, {}
+                self.words[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -85,7 +104,7 @@ class WordEncoder:
         words = text.split()
         known = list(map(self.words.get, words))
         if None in known:
-            known = [self._new_word(w) if k is None else k for w, k in zip(words, known)]
+            known = [self._word(w) if k is None else k for w, k in zip(words, known)]
         return b"".join(known)
 
 
