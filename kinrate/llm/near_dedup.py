@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.llm.hashing import mix, shingle_set
-from kinrate.llm.text import small_side, texts_by_id, written
+from kinrate.llm.text import in_slices, small_side, texts_by_id, written
 from kinrate.operators.graph import connected_components
 from kinrate.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def _classes(rows: DataFrame, size: int) -> DataFrame:
     """
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle_set(t, size) for t in batch.column("text").to_pylist()]
             keys = [_class_key(s) for s in sets]
             if sets:
@@ -88,7 +88,7 @@ def _classes(rows: DataFrame, size: int) -> DataFrame:
 def _prefixes(rows: DataFrame, rarity: np.ndarray, like: Similarity) -> DataFrame:
     """Per document: id, n and its first n-grams from rare to frequent."""
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, prefixes = [], []
             for text in batch.column("text").to_pylist():
                 grams = shingle_set(text, like.size)
@@ -149,7 +149,7 @@ def _compared(pairs: DataFrame, rows: DataFrame, like: Similarity) -> DataFrame:
     """Whether each of the pairs (xid, yid) links, by their whole sets: (src, dst, linked)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, y = None, None
-        for batch in batches:
+        for batch in in_slices(batches):
             linked = []
             for xtext, ytext in zip(batch.column("xtext").to_pylist(), batch.column("ytext").to_pylist()):
                 if y is None or ytext != last:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kinrate.llm.text import read_tokenizer
+from kinrate.llm.text import in_slices, read_tokenizer
 from kinrate.session import new_run_dir
 from kinrate.sources.tables import read_table
 
@@ -176,7 +176,7 @@ def _tokenized(docs: DataFrame, tokenizer_json: bytes, id_col: str, text_col: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, given = _encoder(tokenizer_json), TaskContext.get().partitionId(), {}
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, sources = batch.column("text").to_pylist(), batch.column("source").to_pylist()
             ids = [encoder.encode(t) + end for t in texts]
             starts = []
@@ -220,7 +220,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, weights: dict[str, in
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixture = Mixture(totals, weights)
-        for batch in batches:
+        for batch in in_slices(batches):
             out: dict[str, list] = {c: [] for c in ("id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
             for doc, source, base, n, ids in zip(*(batch.column(c).to_pylist()
                                                    for c in ("id", "source", "base", "n_tokens", "ids"))):

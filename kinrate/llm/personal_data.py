@@ -16,12 +16,12 @@ from bisect import bisect_right
 from collections import Counter
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinrate.llm.text import texts_by_id
+from kinrate.llm.text import in_slices, texts_by_id
 from kinrate.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -292,15 +292,19 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     field = trained_field()
 
-    @F.pandas_udf(T.StructType([*[T.StructField(f"n_{k}", T.LongType()) for k in KINDS],
-                                T.StructField("base_spans", T.StringType()), T.StructField("spans", T.StringType())]))
-    def find(texts: pd.Series) -> pd.DataFrame:
+    names = [*[f"n_{k}" for k in KINDS], "base_spans", "spans"]
+    kinds = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+
+    @F.arrow_udf(T.StructType([*[T.StructField(f"n_{k}", T.LongType()) for k in KINDS],
+                               T.StructField("base_spans", T.StringType()), T.StructField("spans", T.StringType())]))
+    def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts:
+        for text in (t for part in in_slices([texts]) for t in part.to_pylist()):
             base, spans = find_spans(text, field)
             counts = Counter(kind for _, _, kind in base)
             rows.append((*[counts[k] for k in KINDS], _joined(base), _joined(spans)))
-        return pd.DataFrame(rows, columns=[*[f"n_{k}" for k in KINDS], "base_spans", "spans"])
+        columns = zip(*rows) if rows else [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
     return (texts_by_id(docs, id_col, text_col).select("id", find("text").alias("found"))
             .select(F.col("id").alias(id_col), "found.*"))
@@ -314,17 +318,18 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     field = trained_field()
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            spans, parts, free = find_spans(text, field)[1], [], 0
-            for a, b, kind in spans:
-                if a >= free:
-                    parts += [text[free:a], f"[{kind.upper()}]"]
-                free = max(free, b)
-            out.append("".join(parts) + text[free:] if spans else text)
-        return pd.Series(out, dtype="object")
+    def masked(text: str | None) -> str | None:
+        spans, parts, free = find_spans(text, field)[1], [], 0
+        for a, b, kind in spans:
+            if a >= free:
+                parts += [text[free:a], f"[{kind.upper()}]"]
+            free = max(free, b)
+        return "".join(parts) + text[free:] if spans else text
+
+    @F.arrow_udf(T.StringType())
+    def mask(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(map(masked, part.to_pylist()), pa.string()) for part in in_slices([texts])]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(text_col, mask(F.col(text_col).cast("string")))
 

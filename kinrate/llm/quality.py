@@ -12,12 +12,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinrate.llm.text import texts_by_id
+from kinrate.llm.text import in_slices, texts_by_id
 from kinrate.session import materialize
 from kinrate.sources.tables import read_table
 
@@ -69,9 +69,11 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
             text.count("!") + text.count("?"))
 
 
-@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
-def _statistics(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_statistics(t) for t in texts], columns=STATISTICS, dtype="int64")
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS]))
+def _statistics(texts: pa.Array) -> pa.Array:
+    rows = [text_statistics(t) for part in in_slices([texts]) for t in part.to_pylist()]
+    columns = np.array(rows, dtype=np.int64).reshape(-1, len(STATISTICS)).T
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns], STATISTICS)
 
 
 def _share(part: str, whole: str) -> Column:

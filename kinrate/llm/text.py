@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+SLICE = 500
+
+
+def in_slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in pieces of at most ``SLICE``, so a task holds few texts as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 SALTS = 16
 MAX_BROADCAST_IDS = 2_000_000  # 16 MB of 64-bit ids
 
