@@ -54,13 +54,14 @@ class WordEncoder:
     The vocabulary drops white space and never merges across it, so each word encodes alone.
     """
 
-    def __init__(self, tokenizer_json: bytes):
+    def __init__(self, tokenizer_json: bytes, remember: int = MAX_REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode("utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
+        self.remember = remember
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -91,7 +92,7 @@ class WordEncoder:
             if found is None:
                 found = self._encode_word(word)
             if len(word) <= 40:
-                if len(self.words) >= MAX_REMEMBERED // 2:
+                if len(self.words) >= self.remember // 2:
                     self.older, self.words = self.words, {}
                 self.words[word] = found
         return found
@@ -109,8 +110,8 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: bytes) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: bytes, remember: int) -> WordEncoder:
+    return WordEncoder(tokenizer_json, remember)
 
 
 class Mixture:
@@ -171,10 +172,11 @@ class Mixture:
                     place, at, n = place + part, at + part, n - part
 
 
-def _tokenized(docs: DataFrame, tokenizer_json: bytes, id_col: str, text_col: str, source_col: str) -> DataFrame:
+def _tokenized(docs: DataFrame, tokenizer_json: bytes, remember: int, id_col: str, text_col: str,
+               source_col: str) -> DataFrame:
     """Per row: id, source, ids, n_tokens, and its place among the task's tokens of that source."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, given = _encoder(tokenizer_json), TaskContext.get().partitionId(), {}
+        encoder, task, given = _encoder(tokenizer_json, remember), TaskContext.get().partitionId(), {}
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in in_slices(batches):
             texts, sources = batch.column("text").to_pylist(), batch.column("source").to_pylist()
@@ -196,7 +198,8 @@ def _tokenized(docs: DataFrame, tokenizer_json: bytes, id_col: str, text_col: st
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: bytes, weights: dict[str, int] | None = None,
-                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                   remember: int = MAX_REMEMBERED) -> DataFrame:
     """Place every token of every document in sequences of ``SEQUENCE`` tokens.
 
     Returns a row per piece of a document: the id, ``start`` (its document's tokens before it),
@@ -204,11 +207,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, weights: dict[str, in
     document's ids end with ``END_OF_DOCUMENT``, so null and empty texts are that one id. All
     sequences but the last are full. Rows without a source form a source of their own; repeated
     rows are packed each. Sources are the mixture's components: their totals, one number each,
-    reach the driver. The ids are written once to the session's shared folder.
+    reach the driver. The ids are written once to the session's shared folder. ``remember`` words, about
+200 bytes each, stay encoded in every Python worker.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "packing")
-    (_tokenized(docs, tokenizer_json, id_col, text_col, source_col)
+    (_tokenized(docs, tokenizer_json, remember, id_col, text_col, source_col)
      .write.option("compression", "zstd").parquet(os.path.join(folder, "ids")))
     tokens = spark.read.parquet(os.path.join(folder, "ids"))
     by_task = tokens.groupBy("source", "task").agg(F.sum("n_tokens").alias("n"))
