@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from kinrate.operators import approx
 from kinrate.plans import jobs
 
 
@@ -62,10 +64,24 @@ def test_minhash_estimates_and_recall(spark, mid_dir, exact):
         true = len(sets[u] & sets[v]) / len(sets[u] | sets[v])
         errors.append(abs(est - true))
     assert sum(errors) / len(errors) < 0.1
-    # Pairs with a high true Jaccard similarity are found.
-    strong = [(u, v) for u in requested for v in sets if v != u
-              and len(sets[u] & sets[v]) / len(sets[u] | sets[v]) >= 0.6]
-    assert all(p in found for p in strong)
+
+
+def test_similar_users_with_planted_neighbors_are_found(spark):
+    """Made-up users: each requested one has a neighbor sharing 60 to 90% of the movies, and one sharing none."""
+    rnd, sets = random.Random(8), {}
+    for i in range(300):
+        movies = [f"{i}-{j}" for j in range(40)]
+        swapped = rnd.randint(2, 10)  # Jaccard (40 - swapped) / (40 + swapped)
+        sets[i], sets[1000 + i] = set(movies), {*movies[swapped:], *(f"n{i}-{j}" for j in range(swapped))}
+        sets[2000 + i] = {"hit"}  # users of one popular movie only
+    ratings = spark.createDataFrame([(u, m, 3.0) for u, movies in sets.items() for m in movies],
+                                    "user_id bigint, movie_id string, rating double")
+    requested = spark.createDataFrame([(i,) for i in [*range(300), 2000]], "user_id bigint")
+    found = {(r.user_id, r.neighbor_id): r for r in approx.approx_similar_users(requested, ratings).collect()}
+    assert sum((i, 1000 + i) in found for i in range(300)) >= 0.98 * 300
+    assert {v for u, v in found if u == 2000} == {2000 + i for i in range(1, 300)}
+    assert found[2000, 2001].est_jaccard == 1.0 and found[2000, 2001].shared_bands == approx.MINHASH_BANDS
+    assert not any(abs(u - v) != 1000 for u, v in found if u < 300)
 
 
 def test_sampled_evaluation_matches_the_chain_on_its_sample(spark, mid_dir):
