@@ -31,7 +31,7 @@ from kinrate.operators.stats import utc_date
 from kinrate.plans import inputs as I
 from kinrate.session import new_run_dir
 from kinrate.sources import lines as L
-from kinrate.streaming.store import AppendTable, UpsertTable
+from kinrate.streaming.store import AppendTable, MergedTable, UpsertTable
 
 LATE_AFTER_SECONDS = 48 * 3600
 
@@ -234,6 +234,10 @@ def stream_predict_from_neighbor_lines(spark: SparkSession, data_dir: str, run_d
     return rows.select("user_id", "movie_id", "weight", ratio_or_null("weighted_sum", "weight").alias("prediction"))
 
 
+def _best_predictions(out_dir: str) -> MergedTable:
+    return MergedTable(os.path.join(out_dir, "predictions"), ev.best_predictions)
+
+
 def start_score_prediction_lines(source: DataFrame, actuals: DataFrame, out_dir: str, **kw) -> StreamingQuery:
     """Quarantine malformed lines, keep each key's largest prediction so far, and write the
     running metrics (against the fixed actuals) after every micro-batch.
@@ -241,7 +245,7 @@ def start_score_prediction_lines(source: DataFrame, actuals: DataFrame, out_dir:
     Each batch stores its own per-key maxima; the current prediction of a key is the
     maximum over stored batches, so a replayed batch changes nothing.
     """
-    best = AppendTable(os.path.join(out_dir, "predictions"))
+    best = _best_predictions(out_dir)
     quarantine = AppendTable(os.path.join(out_dir, "quarantine"))
     metrics = AppendTable(os.path.join(out_dir, "metrics"))
 
@@ -250,8 +254,7 @@ def start_score_prediction_lines(source: DataFrame, actuals: DataFrame, out_dir:
         quarantine.write(L.rejected_rows(c, ["line_id", "shard", "value"]), batch_id)
         best.write(ev.best_predictions(L.valid_rows(c, L.PREDICTION_LINE_COLUMNS)), batch_id)
         c.unpersist()
-        spark = batch.sparkSession
-        current = ev.best_predictions(spark.read.parquet(best.path).where(F.col("batch_id") <= batch_id))
+        current = best.read(batch.sparkSession, upto=batch_id)
         metrics.write(ev.metrics(ev.score(ev.align_predictions(current, actuals))), batch_id)
 
     return _start(source, out_dir, handle, **kw)
@@ -259,7 +262,7 @@ def start_score_prediction_lines(source: DataFrame, actuals: DataFrame, out_dir:
 
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each key's largest prediction over all stored micro-batches."""
-    return ev.best_predictions(AppendTable(os.path.join(out_dir, "predictions")).read(spark, schemas.PREDICTIONS))
+    return _best_predictions(out_dir).read(spark, schemas.PREDICTIONS)
 
 
 def stream_score_prediction_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
