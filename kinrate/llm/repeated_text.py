@@ -102,19 +102,21 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, id_col: str = "d
     found = written(_regions(rows, length), "repeated-regions")
     wholes = written(found.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min("gram").alias("gram"),
                                                 F.min(F.struct("doc", "first", "last")).alias("one")), "repeated-wholes")
-    copied = join_groups(found.select("whole", "doc", "first", "last"), wholes.where("n > 1").select("whole"),
-                         ["whole"], "first").select("doc", "first", (F.col("last") + length).alias("end"))
+    copied = join_groups(found.select("whole", "doc", "first", "last"), wholes.where("n > 1").select("whole", "n"),
+                         ["whole"], "first", size="n").select("doc", "first", (F.col("last") + length).alias("end"))
 
     mixed = wholes.groupBy("gram").agg(F.count(F.lit(1)).alias("wholes")).where("wholes > 1").select("gram")
     rims = (wholes.join(mixed, "gram", "left_semi").select("one.*")
             .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("parts")))
     texts = rows.select("doc", "text").dropDuplicates(["doc"])
     strings = written(_strings(texts.join(rims, "doc"), length), "repeated-strings")
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    single = (join_groups(strings, again, ["string"], "start")
+    again = written(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-again")
+    single = (join_groups(strings, again, ["string"], "start", size="n")
               .select("doc", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
     spans = (copied.unionByName(single).distinct()
              .groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    copies = rows.groupBy("doc").agg(F.count(F.lit(1)).alias("copies"))
+    spans = written(spans.join(copies, "doc"), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +134,7 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, id_col: str = "d
             yield pa.RecordBatch.from_pydict({"id": batch.column("id")} | out)
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (join_groups(rows, spans, ["doc"], "id", how="left").select("id", "text", "spans")
+    return (join_groups(rows, spans, ["doc"], "id", how="left", size="copies").select("id", "text", "spans")
             .mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))
 

@@ -45,19 +45,28 @@ def in_slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.Recor
 
 
 SALTS = 16
+HOT = 10_000  # a key is hot with over 1 / HOT of all rows, so there are never more hot keys than this
 MAX_BROADCAST_IDS = 2_000_000  # 16 MB of 64-bit ids
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", size: str | None = None) -> DataFrame:
     """Give each row the columns of its group, where one group may hold a large share of the rows.
 
     ``groups`` has a row per group. It is repeated once per salt, and the rows of a group are
-    spread over the salts by a hash of their ``spread`` column.
+    spread over the salts by a hash of their ``spread`` column. With ``size``, the column of ``groups``
+    that counts a group's rows, only hot groups are repeated; ``groups`` should then be a stored table.
     """
-    salted = groups.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
-    return (rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-            .join(salted, [*keys, "_salt"], how).drop("_salt"))
+    salts = F.array(*[F.lit(i).cast("long") for i in range(SALTS)])
+    salt = F.pmod(F.xxhash64(spread), F.lit(SALTS))
+    if size:
+        is_hot = F.col(size) * HOT > F.lit(groups.agg(F.sum(size)).first()[0] or 0)
+        hot = groups.where(is_hot).select(*keys, F.lit(True).alias("_hot"))
+        rows = rows.join(F.broadcast(hot), keys, "left")
+        salt = F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long"))
+        salts = F.when(is_hot, salts).otherwise(F.array(F.lit(0).cast("long")))
+    salted = groups.withColumn("_salt", F.explode(salts))
+    return rows.withColumn("_salt", salt).drop("_hot").join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def small_side(ids: DataFrame) -> DataFrame:
