@@ -6,14 +6,12 @@ repeated pairs), and the similarity is ``1 / (1 + d)``. The neighbor's *evidence
 v's ratings of u's target movies, one entry per (target rating of u, rating of v) pair;
 these are the votes that later predict u's held-out ratings.
 
-Plan shape. Every search keeps only users who share a target movie with u. So the targets
--- a small share of u's ratings -- are joined with the log first, on movie id; that one
-join gives the evidence and the targets' part of the distance. The history is joined
-after that, and while the pairs found are few, its co-ratings with all other users are
-dropped by a broadcast of those pairs before they are summed or shuffled. Each pair of
-ratings is formed once. The requested side is collapsed to (user, movie, rating,
-is_target, weight), so repeated rows -- the signed-out user 0 rates the same movies over
-and over -- multiply a weight instead of the join output.
+Plan shape. The requested users' ratings are a small share of the log, so they go to every
+task, and the log is dealt by neighbor. All ratings that u and v share then meet in one task,
+which sums them in place: of the co-ratings, by far the largest intermediate, none is shuffled
+or written, only the log is. Both sides are collapsed to distinct rows with a weight first, so
+repeated rows -- the signed-out user 0 rates the same movies over and over -- multiply a weight
+instead of the join output.
 
 The blocked search restricts v to one id block per u; the block is part of the join
 key, so it prunes the join itself rather than filtering its output.
@@ -21,7 +19,7 @@ key, so it prunes the join itself rather than filtering its output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrate.functions.blocks import BLOCK_COUNT, BLOCK_WIDTH, shifted_block, user_block
@@ -35,21 +33,45 @@ def requested_side(split: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("weight")))
 
 
-def _log_side(ratings: DataFrame) -> DataFrame:
-    return ratings.select(F.col("user_id").alias("neighbor_id"), "movie_id",
-                          F.col("rating").alias("neighbor_rating"))
+# Requested users' ratings that are sent to every task at once, some 100 bytes each.
+MAX_BROADCAST_RATINGS = 2_000_000
+# Co-ratings that one task forms; it keeps a sum for each pair of users among them.
+TASK_CO_RATINGS = 4_000_000
+
+
+def neighbor_side(ratings: DataFrame, *more: Column | str) -> DataFrame:
+    """The log's rows as neighbors' ratings, with the columns ``more``."""
+    return ratings.select(F.col("user_id").alias("neighbor_id"), "movie_id", F.col("rating").alias("neighbor_rating"), *more)
+
+
+def meet_neighbors(own: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
+    """``own`` joined with other users' rows of ``log`` on ``keys``, all rows of a neighbor in one task.
+
+    ``weight`` becomes the number of rating pairs that a row stands for. Sums by neighbor need no
+    further shuffle. Where ``own`` is too large to be sent to every task, Spark shuffles both sides.
+    Store ``own`` first, as its rows are counted here.
+    """
+    rows = log.groupBy(*log.columns).agg(F.count("*").alias("neighbor_weight"))
+    if own.count() <= MAX_BROADCAST_RATINGS:
+        partners = F.broadcast(own.groupBy(*keys).agg(F.count("*").alias("_n")))
+        met = log.join(partners, keys).agg(F.sum("_n")).first()[0] or 0
+        tasks = max(log.sparkSession.sparkContext.defaultParallelism, -(-met // TASK_CO_RATINGS))
+        # In the order of neighbors, a task works on the sums of one neighbor at a time.
+        own, rows = F.broadcast(own), rows.repartition(tasks, "neighbor_id").sortWithinPartitions("neighbor_id")
+    return (rows.join(own, keys).where(F.col("user_id") != F.col("neighbor_id"))
+            .withColumn("weight", F.col("weight") * F.col("neighbor_weight")).drop("neighbor_weight"))
 
 
 def meet_log(own: DataFrame, ratings: DataFrame) -> DataFrame:
     """The requested side paired with every other user's ratings of the same movies."""
-    return own.join(_log_side(ratings), "movie_id").where(F.col("user_id") != F.col("neighbor_id"))
+    return meet_neighbors(own, neighbor_side(ratings), ["movie_id"])
 
 
 def meet_block(own: DataFrame, ratings: DataFrame, width: int, blocks: int, shift: int) -> DataFrame:
     """As :func:`meet_log`, with users of one id block only."""
     own = own.withColumn("block", shifted_block(user_block("user_id", width, blocks), shift, blocks))
-    log = _log_side(ratings).withColumn("block", user_block("neighbor_id", width, blocks))
-    return own.join(log, ["movie_id", "block"]).where(F.col("user_id") != F.col("neighbor_id")).drop("block")
+    log = neighbor_side(ratings).withColumn("block", user_block("neighbor_id", width, blocks))
+    return meet_neighbors(own, log, ["movie_id", "block"]).drop("block")
 
 
 def co_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -57,13 +79,13 @@ def co_ratings(split: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Columns: user_id, neighbor_id, movie_id, rating, neighbor_rating, is_target, weight.
     """
-    return meet_log(requested_side(split), ratings)
+    return meet_log(stored(requested_side(split), "requested-ratings"), ratings)
 
 
 def blocked_co_ratings(split: DataFrame, ratings: DataFrame, width: int = BLOCK_WIDTH,
                        blocks: int = BLOCK_COUNT, shift: int = 1) -> DataFrame:
     """As :func:`co_ratings`, but v only from the block ``shift`` after u's block."""
-    return meet_block(requested_side(split), ratings, width, blocks, shift)
+    return meet_block(stored(requested_side(split), "requested-ratings"), ratings, width, blocks, shift)
 
 
 PAIR = ["user_id", "neighbor_id"]
@@ -99,20 +121,18 @@ def target_entries(co: DataFrame) -> DataFrame:
             .agg(F.sum("weight").alias("weight"), F.sum(sq_difference()).alias("sq_distance")))
 
 
-def _with_evidence(entries: DataFrame) -> DataFrame:
-    """(user_id, neighbor_id, sq_distance, n_targets, evidence), evidence repeated by weight and sorted."""
-    repeated = F.flatten(F.transform("_entries", lambda e: F.array_repeat(
-        F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")), e["weight"].cast("int"))))
-    return (entries.groupBy(*PAIR)
-            .agg(F.sum("sq_distance").alias("sq_distance"), F.sum("weight").alias("n_targets"),
-                 F.collect_list(F.struct("movie_id", "rating", "weight")).alias("_entries"))
-            .withColumn("evidence", F.array_sort(repeated)).drop("_entries"))
+def _repeated(entries: str) -> Column:
+    """The evidence of a list of entries: each repeated by its weight, sorted."""
+    return F.array_sort(F.flatten(F.transform(entries, lambda e: F.array_repeat(
+        F.struct(e["movie_id"].alias("movie_id"), e["rating"].alias("rating")), e["weight"].cast("int")))))
 
 
 def neighbor_evidence(co: DataFrame) -> DataFrame:
     """(user_id, neighbor_id, evidence): the neighbor's ratings of the user's target movies,
     one entry per (target rating of u, rating of v) pair, sorted."""
-    return _with_evidence(target_entries(co)).select(*PAIR, "evidence")
+    return (target_entries(co).groupBy(*PAIR)
+            .agg(F.collect_list(F.struct("movie_id", "rating", "weight")).alias("_entries"))
+            .select(*PAIR, _repeated("_entries").alias("evidence")))
 
 
 def among_pairs(co: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
@@ -127,22 +147,42 @@ def among_pairs(co: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     return co.withColumn("_pair", F.xxhash64(*keys)).join(pairs, "_pair", "left_semi").drop("_pair")
 
 
+def pair_sums(co: DataFrame, keys: list[str] = PAIR, *more: Column) -> DataFrame:
+    """The few rows that make up each pair of ``co``: (keys, movie_id, rating, weight, sq_distance).
+
+    The pair's history is summed to one row, without a movie, and its target entries to one row per
+    movie and neighbor's rating. ``more`` are further columns to group by.
+    """
+    on_target = F.col("is_target")
+    return (co.groupBy(*keys, F.when(on_target, F.col("movie_id")).alias("movie_id"),
+                       F.when(on_target, F.col("neighbor_rating")).alias("rating"), *more)
+            .agg(F.sum("weight").alias("weight"), F.sum(sq_difference()).alias("sq_distance")))
+
+
+def similar_votes(sums: DataFrame, searcher: str = "user_id") -> DataFrame:
+    """The target entries of :func:`pair_sums` with their pair's ``similarity``, where it has shared ratings."""
+    distance = F.sum("sq_distance").over(Window.partitionBy(searcher, "neighbor_id"))
+    return (sums.withColumn("similarity", similarity_from_distance(distance))
+            .where("movie_id IS NOT NULL AND similarity IS NOT NULL"))
+
+
 def candidate_pairs(split: DataFrame, ratings: DataFrame, meet=meet_log) -> DataFrame:
     """Every (u, v) that share a target movie: the columns of :func:`pair_distances` and the evidence.
 
-    ``meet`` pairs the requested side with the log. The requested side and the target pairs are
-    stored once in the session's shared folder, so Spark knows their sizes and broadcasts them
-    where they are small; the rest stays lazy.
+    ``meet`` pairs the requested side, which is stored once in the session's shared folder, with the
+    log; the rest stays lazy.
     """
     own = stored(requested_side(split), "requested-ratings")
-    entries = stored(target_entries(meet(own, ratings)), "target-pairs")
-    history = among_pairs(meet(own.where(~F.col("is_target")), ratings), entries, PAIR)
-    past = history.groupBy(*PAIR).agg(F.sum(sq_difference()).alias("_past"), F.sum("weight").alias("_n"))
-    past_distance = F.coalesce("_past", F.lit(0.0))
-    return (_with_evidence(entries).join(past, PAIR, "left")
-            .select(*PAIR, (F.col("sq_distance") + past_distance).alias("sq_distance"),
-                    past_distance.alias("sq_distance_history"), "n_targets",
-                    F.coalesce("_n", F.lit(0)).alias("n_history"), "evidence"))
+    past = F.col("movie_id").isNull()
+    entry = F.when(~past, F.struct("movie_id", "rating", "weight"))
+    return (pair_sums(meet(own, ratings)).groupBy(*PAIR)
+            .agg(F.sum("sq_distance").alias("sq_distance"),
+                 F.coalesce(F.sum(F.when(past, F.col("sq_distance"))), F.lit(0.0)).alias("sq_distance_history"),
+                 F.coalesce(F.sum(F.when(~past, F.col("weight"))), F.lit(0)).alias("n_targets"),
+                 F.coalesce(F.sum(F.when(past, F.col("weight"))), F.lit(0)).alias("n_history"),
+                 F.collect_list(entry).alias("_entries"))
+            .where("n_targets > 0")
+            .withColumn("evidence", _repeated("_entries")).drop("_entries"))
 
 
 def assign_user_blocks(df: DataFrame, column: str = "user_id", width: int = BLOCK_WIDTH,

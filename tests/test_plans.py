@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 import pytest
 
 from kinrate.operators import profiles as pf
@@ -58,3 +61,14 @@ def test_blocked_search_joins_on_the_block(spark, small_dir):
     plan = _plan(spark, sim.blocked_user_similarity(_split(spark, small_dir), I.ratings(spark, small_dir)))
     joins = [b for b in plan.split("\n\n") if "HashJoin" in b.split("\n")[0] or "SortMergeJoin" in b.split("\n")[0]]
     assert any("block" in b for b in joins)
+
+
+def test_sums_of_user_pairs_are_not_shuffled(spark):
+    """Co-ratings outgrow the log by far, so they are summed where they are formed."""
+    ratings = spark.createDataFrame([(u, m, 3.0, datetime(2024, 1, 1)) for u in range(4) for m in "abc"],
+                                    "user_id bigint, movie_id string, rating double, rated_at timestamp")
+    latest = spark.createDataFrame([(1, ["a", "z"])], "user_id bigint, movie_ids array<string>")
+    log = ratings.drop("rated_at")
+    split = pf.split_holdout(log, latest)
+    for df in (sim.user_similarity(split, log), sim.blocked_user_similarity(split, log)):
+        assert not re.search(r"hashpartitioning\((user_id|line_id)#\w+, neighbor_id", _plan(spark, df))
