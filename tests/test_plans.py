@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from kinrate.operators import profiles as pf
+from kinrate.operators import what_if
 from kinrate.operators import similarity as sim
 from kinrate.plans import chain, jobs
 from kinrate.plans import inputs as I
@@ -68,7 +69,9 @@ def test_sums_of_user_pairs_are_not_shuffled(spark):
     ratings = spark.createDataFrame([(u, m, 3.0, datetime(2024, 1, 1)) for u in range(4) for m in "abc"],
                                     "user_id bigint, movie_id string, rating double, rated_at timestamp")
     latest = spark.createDataFrame([(1, ["a", "z"])], "user_id bigint, movie_ids array<string>")
+    lines = latest.selectExpr("1L AS line_id", "timestamp'2024-02-01' AS received_at", "*")
     log = ratings.drop("rated_at")
     split = pf.split_holdout(log, latest)
-    for df in (sim.user_similarity(split, log), sim.blocked_user_similarity(split, log)):
+    for df in (sim.user_similarity(split, log), sim.blocked_user_similarity(split, log),
+               what_if.prediction_shift(log, log, latest), what_if.replay(lines, ratings)):
         assert not re.search(r"hashpartitioning\((user_id|line_id)#\w+, neighbor_id", _plan(spark, df))
