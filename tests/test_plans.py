@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from kinrate.operators import profiles as pf
-from kinrate.operators import what_if
+from kinrate.operators import recommend, what_if
 from kinrate.operators import similarity as sim
 from kinrate.plans import chain, jobs
 from kinrate.plans import inputs as I
@@ -73,5 +73,6 @@ def test_sums_of_user_pairs_are_not_shuffled(spark):
     log = ratings.drop("rated_at")
     split = pf.split_holdout(log, latest)
     for df in (sim.user_similarity(split, log), sim.blocked_user_similarity(split, log),
-               what_if.prediction_shift(log, log, latest), what_if.replay(lines, ratings)):
+               what_if.prediction_shift(log, log, latest), what_if.replay(lines, ratings),
+               recommend.predict_unseen_requests(log, latest)):
         assert not re.search(r"hashpartitioning\((user_id|line_id)#\w+, neighbor_id", _plan(spark, df))
