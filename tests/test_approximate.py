@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -93,3 +94,19 @@ def test_sampled_evaluation_matches_the_chain_on_its_sample(spark, mid_dir):
     assert full.sampled_users == full.requested_users
     assert (full.n, full.correct, full.wrong) == (chain.n, chain.correct, chain.wrong)
     assert math.isclose(full.mean_relative_error, chain.mean_relative_error, rel_tol=1e-9)
+
+
+def test_signatures_are_taken_after_a_users_movies_meet(spark):
+    """Partial signatures of every task would be shuffled otherwise, 32 numbers per user and task."""
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "user_id bigint, movie_id string")
+    approx.minhash_signatures(rows).createOrReplaceTempView("signatures_under_test")
+    plan = spark.sql("EXPLAIN SELECT * FROM signatures_under_test").first()[0]
+    assert -1 < plan.index("partial_min") < plan.index("Exchange")
+
+
+def test_candidate_pairs_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "user_id bigint, movie_id string")
+    approx.approx_similar_users(ratings.where("user_id = 1"), ratings).createOrReplaceTempView("candidates_under_test")
+    plan = spark.sql("EXPLAIN SELECT * FROM candidates_under_test").first()[0]
+    assert "hashpartitioning(class#" in plan or "hashpartitioning(other#" in plan
+    assert not re.search(r"hashpartitioning\(class#\w+, other#", plan)
