@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from kinrate.operators import profiles as pf
+from kinrate.operators import similarity
 from kinrate.operators.predict import predict_ratings
 from kinrate.operators.similarity import blocked_user_similarity, user_similarity
 
@@ -98,3 +99,28 @@ def test_skewed_search_and_predictions_equal_brute_force(spark, join_mode, block
     assert set(preds) == set(votes)
     for k, (num, den) in votes.items():
         assert math.isclose(preds[k], num / den, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("most", [1_000_000, 400])
+def test_lanes_keep_every_pair(spark, monkeypatch, most):
+    """More requested users than a lane holds, with re-rated and repeated ratings, in one part and in several."""
+    monkeypatch.setattr(similarity, "MAX_LANE_RATINGS", most)
+    rows = _skewed_rows(11)
+    requests = [(n, n, ["hot", str(n % 40)]) for n in range(45)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id string, rating double")
+    req = spark.createDataFrame(requests, "line_no bigint, user_id bigint, movie_ids array<string>")
+    nb = user_similarity(pf.split_holdout(ratings, pf.latest_requests(req)), ratings)
+    got = {(r.user_id, r.neighbor_id): (r.similarity, [(e.movie_id, e.rating) for e in r.evidence]) for r in nb.collect()}
+    assert got == _brute_force(rows, requests)
+
+
+def test_sums_are_formed_for_many_users_at_once(spark):
+    """A neighbor's rating meets the requested users' history ratings of a movie in few rows, not in one each."""
+    ratings = spark.createDataFrame([(u, m, 3.0) for u in range(64) for m in "ab"], "user_id bigint, movie_id string, rating double")
+    req = spark.createDataFrame([(u, u, ["a"]) for u in range(64)], "line_no bigint, user_id bigint, movie_ids array<string>")
+    own = similarity.requested_side(pf.split_holdout(ratings, pf.latest_requests(req)))
+    log = similarity.neighbor_side(ratings)
+    past = similarity.in_lanes(own, []).where("NOT is_target")
+    found = similarity.lane_distances(past, similarity.deal_neighbors(own, log, ["movie_id"]), ["movie_id"]).collect()
+    assert len(found) == 64
+    assert all(len(r.distances) == 64 / similarity.LANE for r in found)
