@@ -12,6 +12,7 @@ from kinrate.operators import recommend, what_if
 from kinrate.operators import similarity as sim
 from kinrate.plans import chain, jobs
 from kinrate.plans import inputs as I
+from kinrate.sources import text
 
 LAZY_JOBS = ["loose_user_similarity", "history_only_similarity", "estimate_error_scored_only",
              "estimate_hits_scored_only", "per_movie_error", "prediction_vote_counts", "movie_mean_baseline",
@@ -76,3 +77,10 @@ def test_sums_of_user_pairs_are_not_shuffled(spark):
                what_if.prediction_shift(log, log, latest), what_if.replay(lines, ratings),
                recommend.predict_unseen_requests(log, latest)):
         assert not re.search(r"hashpartitioning\((user_id|line_id)#\w+, neighbor_id", _plan(spark, df))
+
+
+def test_neighbor_lines_are_not_split_again_to_filter_them(spark, tmp_path):
+    (tmp_path / "n.txt").write_text("1,2,0.5,10:4\n")
+    plan = _plan(spark, text.read_neighbors(spark, str(tmp_path / "n.txt")))
+    filters = [block for block in plan.split("\n\n") if "Filter" in block.split("\n")[0]]
+    assert filters and not [block for block in filters if "split(" in block]
