@@ -177,6 +177,29 @@ def test_repeated_text(docs, rows):
             assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_repeated_text_where_many_regions_share_an_anchor(docs, monkeypatch):
+    grouped = {(r.doc_id, bytes(r.kept)) for r in operators(docs)["repeated text"]().collect()}
+    monkeypatch.setattr(repeated_text, "MAX_GROUP", 2)
+    assert {(r.doc_id, bytes(r.kept)) for r in operators(docs)["repeated text"]().collect()} == grouped
+
+
+def test_rims_of_repeated_text_store_no_row_per_string(spark, monkeypatch):
+    r = random.Random(5)  # made-up texts that share a passage in different surroundings
+    letters = ["".join(r.choices("abcdefgh ", k=500)) for _ in range(21)]
+    table = spark.createDataFrame([(i, own + letters[20] + own[::-1]) for i, own in enumerate(letters[:20])],
+                                  "doc_id long, text string")
+    written, rows = repeated_text.written, []
+
+    def counted(df, job):
+        out = written(df, job)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated_text, "written", counted)
+    assert [r.n_removed >= 500 for r in repeated_text.remove_repeated_text(table).collect()] == [True] * 20
+    assert max(rows) < 20 * 50  # each text has some twenty regions, and hundreds of strings at its rims
+
+
 def test_toxicity_on_unseen_documents(spark):
     r = random.Random(1)
     rows = []
